@@ -7,11 +7,14 @@ a fresh folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlens.operators import mentions as M
 from crawlens.operators import recommend as R
+from crawlens.operators import records as W
 from crawlens.operators.numbering import number_rows
 from crawlens.operators.sketches import approx_top_entities
 from crawlens.plans import jobs
@@ -250,3 +253,87 @@ def als_reg_sweep_query(spark, data_dir, ranks=(5, 10), regs=(0.01, 0.1, 1.0)):
                 F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2)))).first()[0]
             rows.append((rank, float(reg), tr, te))
     return spark.createDataFrame(rows, "rank int, reg double, train_mse double, test_rmse double")
+
+
+# -- WARC records and HTTP -----------------------------------------------------
+
+CRAWL_ROOT = "/data/crawls"
+CRAWL_WINDOWS = {
+    "CRAWL-2026-09": dt.datetime(2026, 2, 22, tzinfo=dt.timezone.utc),
+    "CRAWL-2026-13": dt.datetime(2026, 3, 20, tzinfo=dt.timezone.utc),
+}
+CRAWL_DAYS = 13
+
+
+def _records(spark, data_dir):
+    return read_table(spark, data_dir, "warc_records")
+
+
+def response_records_query(spark, data_dir):
+    return W.response_records(_records(spark, data_dir))
+
+
+def validate_warc_records_query(spark, data_dir):
+    """Quarantine invalid records to a table and report counts per reason."""
+    valid, quarantined = W.validate_records(_records(spark, data_dir))
+    folder = work_dir(spark, "validate_warc_records")
+    quarantined.write.mode("error").parquet(f"{folder}/quarantine")
+    stored = spark.read.parquet(f"{folder}/quarantine")
+    stored.groupBy("reason").count().write.mode("error").parquet(f"{folder}/reject_counts")
+    return stored.select("file_path", "record_offset", "warc_type", "reason")
+
+
+def duplicate_record_report_query(spark, data_dir):
+    return W.duplicate_records(_records(spark, data_dir))
+
+
+def late_record_report_query(spark, data_dir):
+    return W.late_records(_records(spark, data_dir), CRAWL_WINDOWS, CRAWL_DAYS, CRAWL_ROOT)
+
+
+def warc_header_profile_query(spark, data_dir):
+    return W.header_profile(_records(spark, data_dir))
+
+
+def url_site_query(spark, data_dir):
+    return W.url_sites(_records(spark, data_dir))
+
+
+def unparsable_urls_query(spark, data_dir):
+    return W.unparsable_urls(_records(spark, data_dir))
+
+
+def repeated_captures_query(spark, data_dir):
+    return W.repeated_captures(_records(spark, data_dir))
+
+
+def http_status_by_site_query(spark, data_dir):
+    return W.status_by_site(_records(spark, data_dir))
+
+
+def content_type_profile_query(spark, data_dir):
+    return W.content_type_profile(_records(spark, data_dir))
+
+
+def archive_ingest_report_query(spark, data_dir):
+    return W.ingest_report(_records(spark, data_dir))
+
+
+def parse_http_responses_query(spark, data_dir):
+    return W.parse_responses(_records(spark, data_dir))
+
+
+def parse_http_requests_query(spark, data_dir):
+    return W.parse_requests(_records(spark, data_dir))
+
+
+def html_pages_query(spark, data_dir):
+    from pyspark.sql import Observation
+    seen = Observation("html_pages")
+    pages = W.html_pages(_records(spark, data_dir), seen)
+    folder = work_dir(spark, "html_pages")
+    pages.write.mode("error").parquet(f"{folder}/pages")
+    counts = seen.get
+    spark.createDataFrame([(int(counts.get("html") or 0), int(counts.get("not_html") or 0))],
+                          "html bigint, not_html bigint").write.mode("error").parquet(f"{folder}/drops")
+    return spark.read.parquet(f"{folder}/pages")

@@ -107,3 +107,93 @@ MERGED_CRAWL_COUNTS = f"""WITH {_MENTIONS}
 SELECT site, word, entity_type, count(*) AS n, CAST(count(DISTINCT crawl) AS INTEGER) AS crawls,
        max(crawl) AS last_crawl
 FROM m GROUP BY site, word, entity_type"""
+
+
+# -- WARC records ---------------------------------------------------------------
+# DuckDB renders a BLOB cast to VARCHAR with non-printable bytes escaped, so a
+# CRLF reads as the literal text \x0D\x0A.
+
+_CRLF = r"\x0D\x0A"
+_HEAD = f"split_part(CAST(content AS VARCHAR), '{_CRLF}{_CRLF}', 1)"
+_STATUS = (f"CAST(nullif(regexp_extract({_HEAD}, '^HTTP/[0-9]\\.[0-9] ([0-9]{{3}}) ', 1), '') AS INTEGER)")
+_CONTENT_TYPE = (f"trim(substr(list_filter(string_split({_HEAD}, '{_CRLF}')[2:], "
+                 f"lambda l: strpos(l, ':') > 0 AND lower(trim(split_part(l, ':', 1))) = 'content-type')[1], "
+                 f"strpos(list_filter(string_split({_HEAD}, '{_CRLF}')[2:], "
+                 f"lambda l: strpos(l, ':') > 0 AND lower(trim(split_part(l, ':', 1))) = 'content-type')[1], ':') + 1))")
+
+RESPONSE_RECORDS = """SELECT DISTINCT file_path, record_offset, target_uri, record_id,
+       CAST(octet_length(content) AS BIGINT) AS content_length
+FROM warc_records WHERE warc_type = 'response'"""
+
+QUARANTINED_RECORDS = """WITH r AS (SELECT DISTINCT file_path, record_offset, warc_type, target_uri,
+       octet_length(content) AS len,
+       try_cast(trim(list_filter(warc_headers, lambda h: lower(h.name) = 'content-length')[-1].value) AS BIGINT) AS declared
+     FROM warc_records),
+q AS (SELECT file_path, record_offset, warc_type, CASE
+        WHEN warc_type IS NULL THEN 'missing_type'
+        WHEN warc_type NOT IN ('warcinfo','response','resource','request','metadata','revisit','conversion','continuation') THEN 'unknown_type'
+        WHEN warc_type IN ('request','response','metadata') AND target_uri IS NULL THEN 'missing_uri'
+        WHEN declared IS NULL OR declared < 0 THEN 'bad_length'
+        WHEN len < declared THEN 'truncated' END AS reason FROM r)
+SELECT * FROM q WHERE reason IS NOT NULL"""
+
+DUPLICATE_RECORDS = """SELECT file_path, record_offset, any_value(warc_type) AS warc_type,
+       any_value(record_id) AS record_id, count(*) AS copies
+FROM warc_records GROUP BY file_path, record_offset HAVING count(*) > 1"""
+
+LATE_RECORDS = """WITH r AS (SELECT DISTINCT file_path, record_offset, warc_date,
+        split_part(substr(file_path, length('/data/crawls/') + 1), '/', 1) AS crawl
+     FROM warc_records WHERE starts_with(file_path, '/data/crawls/') AND warc_date IS NOT NULL),
+w AS (SELECT *, CASE crawl WHEN 'CRAWL-2026-09' THEN TIMESTAMPTZ '2026-02-22 00:00:00+00'
+                           WHEN 'CRAWL-2026-13' THEN TIMESTAMPTZ '2026-03-20 00:00:00+00' END AS s
+      FROM r WHERE crawl IN ('CRAWL-2026-09', 'CRAWL-2026-13'))
+SELECT file_path, record_offset, crawl, warc_date,
+       CAST(floor(CASE WHEN warc_date < s THEN epoch(s) - epoch(warc_date)
+                       ELSE epoch(warc_date) - epoch(s + INTERVAL 13 DAY) END / 86400) AS INTEGER) AS days_outside
+FROM w WHERE warc_date < s OR warc_date >= s + INTERVAL 13 DAY"""
+
+WARC_HEADER_PROFILE = """WITH r AS (SELECT file_path, record_offset, any_value(warc_type) AS warc_type,
+        any_value(warc_headers) AS warc_headers FROM warc_records GROUP BY file_path, record_offset),
+e AS (SELECT file_path, record_offset, warc_type, unnest(warc_headers) AS h FROM r)
+SELECT warc_type, h.name AS name, count(DISTINCT (file_path, record_offset)) AS records,
+       count(*) AS occurrences,
+       CAST(sum(CASE WHEN h.value IS NULL OR trim(h.value, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) = '' THEN 1 ELSE 0 END) AS BIGINT) AS empty_values
+FROM e GROUP BY warc_type, h.name"""
+
+URL_SITES = f"""SELECT url, {SITE_OF('url')} AS site
+FROM (SELECT DISTINCT target_uri AS url FROM warc_records WHERE target_uri IS NOT NULL)"""
+
+UNPARSABLE_URLS = f"""WITH r AS (SELECT DISTINCT file_path, record_offset, target_uri FROM warc_records
+     WHERE warc_type = 'response' AND target_uri IS NOT NULL)
+SELECT target_uri AS url, count(*) AS captures FROM r WHERE ({SITE_OF('target_uri')}) IS NULL GROUP BY target_uri"""
+
+REPEATED_CAPTURES = """WITH r AS (SELECT DISTINCT file_path, record_offset, target_uri, warc_date FROM warc_records
+     WHERE warc_type = 'response' AND target_uri IS NOT NULL)
+SELECT target_uri AS url, count(*) AS captures, min(warc_date) AS first_date, max(warc_date) AS last_date
+FROM r GROUP BY target_uri HAVING count(*) >= 2"""
+
+STATUS_BY_SITE = f"""WITH r AS (SELECT DISTINCT file_path, record_offset, {SITE_OF('target_uri')} AS site,
+        {_STATUS} AS status FROM warc_records WHERE warc_type = 'response')
+SELECT site, status, count(*) AS responses FROM r GROUP BY site, status"""
+
+CONTENT_TYPE_PROFILE = f"""WITH r AS (SELECT DISTINCT file_path, record_offset, {_CONTENT_TYPE} AS ct
+     FROM warc_records WHERE warc_type = 'response' AND ({_STATUS}) IS NOT NULL)
+SELECT trim(split_part(ct, ';', 1)) AS media_type,
+       CASE WHEN regexp_matches(ct, '(?i)charset=') AND lower(trim(regexp_extract(ct, '(?i)charset=([^;]*)', 1))) <> ''
+            THEN lower(trim(regexp_extract(ct, '(?i)charset=([^;]*)', 1))) END AS charset,
+       coalesce(starts_with(ct, 'text/html'), false) AS is_html, count(*) AS responses
+FROM r GROUP BY 1, 2, 3"""
+
+ARCHIVE_INGEST_REPORT = f"""WITH x AS (SELECT file_path, record_offset,
+        coalesce(warc_type = 'response', false) AS resp, {_STATUS} AS status,
+        coalesce(starts_with({_CONTENT_TYPE}, 'text/html'), false) AS html FROM warc_records),
+r AS (SELECT file_path, record_offset, count(*) AS rows, any_value(resp) AS resp,
+        any_value(resp AND status IS NULL) AS bad, any_value(resp AND status IS NOT NULL AND html) AS html
+      FROM x GROUP BY file_path, record_offset)
+SELECT file_path, count(*) AS records,
+       CAST(sum(CASE WHEN resp THEN 1 ELSE 0 END) AS BIGINT) AS responses,
+       CAST(sum(CASE WHEN bad THEN 1 ELSE 0 END) AS BIGINT) AS bad_http,
+       CAST(sum(CASE WHEN html THEN 1 ELSE 0 END) AS BIGINT) AS html,
+       CAST(sum(CASE WHEN resp AND NOT bad AND NOT html THEN 1 ELSE 0 END) AS BIGINT) AS not_html,
+       CAST(sum(rows) - count(*) AS BIGINT) AS repeated
+FROM r GROUP BY file_path"""
