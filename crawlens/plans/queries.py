@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from crawlens.operators import mentions as M
 from crawlens.operators import recommend as R
 from crawlens.operators import records as W
+from crawlens.operators import tagging as T
 from crawlens.operators.numbering import number_rows
 from crawlens.operators.sketches import approx_top_entities
 from crawlens.plans import jobs
@@ -337,3 +338,29 @@ def html_pages_query(spark, data_dir):
     spark.createDataFrame([(int(counts.get("html") or 0), int(counts.get("not_html") or 0))],
                           "html bigint, not_html bigint").write.mode("error").parquet(f"{folder}/drops")
     return spark.read.parquet(f"{folder}/pages")
+
+
+# -- tokenizing and rule tagging -------------------------------------------------
+
+def tokenize_documents_query(spark, data_dir):
+    return T.tokenize(read_table(spark, data_dir, "documents"))
+
+
+def gazetteer_tagging_query(spark, data_dir):
+    return T.gazetteer_tagging(_tokens(spark, data_dir), read_table(spark, data_dir, "gazetteer"))
+
+
+def numeric_entity_tagging_query(spark, data_dir):
+    return T.numeric_entity_tagging(_tokens(spark, data_dir))
+
+
+def rule_tagger_quality_query(spark, data_dir):
+    return T.rule_tagger_quality(_tokens(spark, data_dir), read_table(spark, data_dir, "gazetteer"))
+
+
+def gazetteer_validation_query(spark, data_dir):
+    return T.gazetteer_validation(read_table(spark, data_dir, "gazetteer"))
+
+
+def gazetteer_coverage_query(spark, data_dir):
+    return T.gazetteer_coverage(_tokens(spark, data_dir), read_table(spark, data_dir, "gazetteer"))
