@@ -23,6 +23,7 @@ from crawlens.plans.checkpoints import checkpointed, write_checkpoint
 from crawlens.plans.merge import current, merge_crawl
 from crawlens.schemas import MENTIONS
 from crawlens.session import work_dir
+from crawlens.streaming import jobs as S_
 from crawlens.sources.sinks import count_line, global_count_line, prediction_line, write_json, write_lines
 from crawlens.sources.tables import read_table
 
@@ -364,3 +365,41 @@ def gazetteer_validation_query(spark, data_dir):
 
 def gazetteer_coverage_query(spark, data_dir):
     return T.gazetteer_coverage(_tokens(spark, data_dir), read_table(spark, data_dir, "gazetteer"))
+
+
+# -- streaming ----------------------------------------------------------------------
+
+def _stream_of(spark, data_dir, name):
+    return S_.read_stream(spark, data_dir, S_.SCHEMAS[name], f"{name}.parquet", files_per_batch=1)
+
+
+def streaming_site_entity_counts_query(spark, data_dir):
+    root = work_dir(spark, "streaming_site_entity_counts")
+    for _ in range(2):  # a second start resumes from the checkpoint and adds nothing
+        S_.site_entity_counts_stream(_stream_of(spark, data_dir, "tagged_tokens"), f"{root}/counts",
+                                     f"{root}/checkpoint")
+    return S_.latest_counts(spark, f"{root}/counts")
+
+
+def streaming_daily_mentions_query(spark, data_dir):
+    root = work_dir(spark, "streaming_daily_mentions")
+    for _ in range(2):
+        S_.daily_mentions_stream(_stream_of(spark, data_dir, "tagged_tokens"), f"{root}/table",
+                                 f"{root}/checkpoint")
+    return S_.daily_mentions(spark, f"{root}/table")
+
+
+def streaming_record_dedupe_query(spark, data_dir):
+    root = work_dir(spark, "streaming_record_dedupe")
+    for _ in range(2):
+        S_.record_dedupe_stream(_stream_of(spark, data_dir, "warc_records"), f"{root}/records",
+                                f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/records").select(*S_.RECORD_COLUMNS)
+
+
+def streaming_file_ingest_query(spark, data_dir):
+    root = work_dir(spark, "streaming_file_ingest")
+    for _ in range(2):
+        S_.file_ingest_stream(_stream_of(spark, data_dir, "archive_files"), _records(spark, data_dir),
+                              CRAWL_ROOT, "CC", f"{root}/ingested", f"{root}/checkpoint")
+    return S_.ingest_summary(spark, f"{root}/ingested")

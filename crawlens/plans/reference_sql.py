@@ -197,3 +197,23 @@ SELECT file_path, count(*) AS records,
        CAST(sum(CASE WHEN resp AND NOT bad AND NOT html THEN 1 ELSE 0 END) AS BIGINT) AS not_html,
        CAST(sum(rows) - count(*) AS BIGINT) AS repeated
 FROM r GROUP BY file_path"""
+
+
+# -- streaming results (equal to the batch computation over all rows) -------------
+
+DEDUPED_RECORDS = """SELECT file_path, record_offset, any_value(warc_type) AS warc_type,
+       any_value(record_id) AS record_id, any_value(target_uri) AS target_uri, any_value(warc_date) AS warc_date
+FROM warc_records GROUP BY file_path, record_offset"""
+
+DAILY_MENTIONS = """WITH m AS (SELECT CAST(to_timestamp(floor(epoch(fetched_at) / 86400) * 86400) AT TIME ZONE 'UTC' AS DATE) AS day,
+        tag AS entity_type, page_url, fetched_at FROM tagged_tokens WHERE tag IS NOT NULL AND tag <> 'O')
+SELECT day, entity_type, count(*) AS mentions, count(DISTINCT (page_url, fetched_at)) AS pages
+FROM m GROUP BY day, entity_type"""
+
+INGESTED_ARCHIVES = """WITH f AS (SELECT path FROM archive_files
+     WHERE regexp_matches(path, '^/data/crawls/[^/]+/CC[^/]*$')),
+r AS (SELECT file_path, record_offset, any_value(warc_type) AS warc_type FROM warc_records
+      GROUP BY file_path, record_offset)
+SELECT f.path, count(r.record_offset) AS records,
+       CAST(coalesce(sum(CASE WHEN r.warc_type = 'response' THEN 1 ELSE 0 END), 0) AS BIGINT) AS responses
+FROM f LEFT JOIN r ON r.file_path = f.path GROUP BY f.path"""
