@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from crawlens.functions import http as H
 from crawlens.functions.urls import url_host
+from crawlens.operators.partitioning import rebalance
 from crawlens.session import ensure_python_package
 
 RECORD = ["file_path", "record_offset"]
@@ -190,7 +191,7 @@ def _framing(headers: Column) -> tuple[Column, Column]:
 def parse_responses(records: DataFrame) -> DataFrame:
     """Status, content type and de-framed payload digest of each response."""
     ensure_python_package(records.sparkSession)
-    heads = _heads(of_type(records), RECORD + ["target_uri", "content"])
+    heads = _heads(rebalance(of_type(records)), RECORD + ["target_uri", "content"])
     chunked, length = _framing(F.col("http_headers"))
     ok = F.col("status").isNotNull()
     stats = H.payload_stats(F.col("content"), chunked, length)
@@ -236,7 +237,7 @@ def html_pages(records: DataFrame, observation: Observation | None = None) -> Da
     first computed.
     """
     ensure_python_package(records.sparkSession)
-    heads = _heads(of_type(records), RECORD + ["target_uri", "content"]).where(F.col("status").isNotNull())
+    heads = _heads(rebalance(of_type(records)), RECORD + ["target_uri", "content"]).where(F.col("status").isNotNull())
     ct = H.first_header(F.col("http_headers"), "Content-Type")
     is_html = F.coalesce(ct.startswith("text/html"), F.lit(False))
     flagged = heads.withColumn("_html", is_html).withColumn("_ct", ct)

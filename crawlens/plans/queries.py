@@ -403,3 +403,34 @@ def streaming_file_ingest_query(spark, data_dir):
         S_.file_ingest_stream(_stream_of(spark, data_dir, "archive_files"), _records(spark, data_dir),
                               CRAWL_ROOT, "CC", f"{root}/ingested", f"{root}/checkpoint")
     return S_.ingest_summary(spark, f"{root}/ingested")
+
+
+# -- main text and whole jobs -------------------------------------------------------
+
+def extract_main_text_query(spark, data_dir):
+    """Article text of the decoded HTML responses and of the pages table."""
+    from crawlens.plans.pipeline import articles, pages_from_records
+    from_records = articles(pages_from_records(_records(spark, data_dir)))
+    pages = read_table(spark, data_dir, "pages").select(F.col("page_id").cast("string").alias("page_id"),
+                                                        "url", "html")
+    return from_records.withColumn("source", F.lit("warc_records")).unionByName(
+        articles(pages).withColumn("source", F.lit("pages")))
+
+
+def pages_entity_job_query(spark, data_dir):
+    from crawlens.plans.pipeline import pages_job
+    root = work_dir(spark, "pages_entity_job")
+    pages = read_table(spark, data_dir, "pages").select(F.col("page_id").cast("string").alias("page_id"),
+                                                        "url", "html")
+    result = pages_job(spark, pages, read_table(spark, data_dir, "gazetteer"), f"{root}/out",
+                       f"{root}/mentions")
+    return result.counts
+
+
+def list_crawl_files_query(spark, data_dir):
+    """Archives a run reads, per crawl folder of the listing; empty folders are reported."""
+    from crawlens.sources.warc import empty_crawls, select_archives
+    listing = read_table(spark, data_dir, "archive_files")
+    empty_crawls(listing, CRAWL_ROOT, "CC").write.mode("error").parquet(
+        f"{work_dir(spark, 'list_crawl_files')}/empty_crawls")
+    return select_archives(listing, CRAWL_ROOT, "CC").select("crawl", "path", "size_bytes")

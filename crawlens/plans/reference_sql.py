@@ -217,3 +217,9 @@ r AS (SELECT file_path, record_offset, any_value(warc_type) AS warc_type FROM wa
 SELECT f.path, count(r.record_offset) AS records,
        CAST(coalesce(sum(CASE WHEN r.warc_type = 'response' THEN 1 ELSE 0 END), 0) AS BIGINT) AS responses
 FROM f LEFT JOIN r ON r.file_path = f.path GROUP BY f.path"""
+
+
+# -- crawl file listing -------------------------------------------------------------
+
+CRAWL_FILES = """SELECT regexp_extract(path, '^/data/crawls/([^/]+)/CC[^/]*$', 1) AS crawl, path, size_bytes
+FROM archive_files WHERE regexp_matches(path, '^/data/crawls/[^/]+/CC[^/]*$')"""
