@@ -434,3 +434,51 @@ def list_crawl_files_query(spark, data_dir):
     empty_crawls(listing, CRAWL_ROOT, "CC").write.mode("error").parquet(
         f"{work_dir(spark, 'list_crawl_files')}/empty_crawls")
     return select_archives(listing, CRAWL_ROOT, "CC").select("crawl", "path", "size_bytes")
+
+
+# -- learned tagger -----------------------------------------------------------------
+
+def _labelled_sentences(spark, data_dir):
+    from crawlens.operators import tagger as L
+    tokens = _tokens(spark, data_dir)
+    labelled = tokens.where(F.col("tag").isin(*L.LABELS)).select(*T.TOKEN_KEY, "tag").distinct()
+    sents = L.sentence_rows(labelled, read_table(spark, data_dir, "word_clusters"), with_tag=True)
+    return sents.withColumn("held_out", L.page_holdout(sents)).checkpoint(eager=True)
+
+
+def _train_tagger(spark, data_dir, path):
+    from crawlens.operators import tagger as L
+    sents = _labelled_sentences(spark, data_dir)
+    train = L.token_features(sents.where(~F.col("held_out") & ~F.col("clash")), with_tag=True)
+    model = L.fit(train)
+    L.save(model, path)
+    return sents
+
+
+def token_features_query(spark, data_dir):
+    from crawlens.operators import tagger as L
+    tokens = _tokens(spark, data_dir).select(*T.TOKEN_KEY).distinct()
+    sents = L.sentence_rows(tokens, read_table(spark, data_dir, "word_clusters"))
+    return L.token_features(sents).select(*T.TOKEN_KEY, "features")
+
+
+def fit_tagger_query(spark, data_dir):
+    """Learn on about 80% of pages, store the weights, score the held-out pages."""
+    from crawlens.operators import tagger as L
+    path = f"{work_dir(spark, 'fit_tagger')}/weights"
+    sents = _train_tagger(spark, data_dir, path)
+    model = L.load(path)
+    test = L.token_features(sents.where(F.col("held_out")), with_tag=True)
+    predicted = L.predict(model, test.drop("tag", "prev_tag"))
+    return L.evaluate(predicted, test).select("entity_type", "support", "precision", "recall", "f1")
+
+
+def apply_learned_tagger_query(spark, data_dir):
+    """Tag every distinct token with weights learned earlier and loaded once."""
+    from crawlens.operators import tagger as L
+    path = f"{work_dir(spark, 'apply_learned_tagger')}/weights"
+    _train_tagger(spark, data_dir, path)
+    model = L.load(path)
+    tokens = _tokens(spark, data_dir).select(*T.TOKEN_KEY).distinct()
+    sents = L.sentence_rows(tokens, read_table(spark, data_dir, "word_clusters"))
+    return L.predict(model, L.token_features(sents)).select(*T.TOKEN_KEY, "predicted_tag")
