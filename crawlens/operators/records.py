@@ -24,8 +24,13 @@ WARC_TYPES = ["warcinfo", "response", "resource", "request", "metadata", "revisi
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per record key (copies are identical, any one is kept)."""
-    return df.dropDuplicates(RECORD)
+    """One row per record key.
+
+    Rows sharing a key are identical copies, so de-duplicating on all
+    (narrow) columns is the same as on the key, and lets Spark drop copies
+    with a map-side hash aggregate before the shuffle.
+    """
+    return df.distinct()
 
 
 def of_type(records: DataFrame, warc_type: str = "response") -> DataFrame:

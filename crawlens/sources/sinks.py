@@ -33,13 +33,18 @@ def prediction_line() -> Column:
                     _text("site"), F.lit(","), F.col("prediction").cast("string"), F.lit(")"))
 
 
-def write_lines(ranked: DataFrame, line: Column, path: str, order: str = "rank") -> DataFrame:
-    """Write ``line`` for each row, sorted by ``order``, as text part files.
-
-    Returns ``(line, rank)`` of what was written.
+def write_lines(ranked: DataFrame, line: Column, path: str, order: str = "rank",
+                presorted: bool = True) -> DataFrame:
+    """Write ``line`` for each row, in ``order``, as text part files.
+
+    ``presorted`` rows come from :func:`crawlens.operators.numbering.number_rows`:
+    they are range-partitioned by rank already, so sorting within partitions
+    keeps the order across part files without another shuffle.  Returns
+    ``(line, rank)`` of what was written.
     """
     out = ranked.select(line.alias("line"), F.col(order).alias("rank"))
-    out.orderBy("rank").select("line").write.mode("error").text(path)
+    ordered = out.sortWithinPartitions("rank") if presorted else out.orderBy("rank")
+    ordered.select("line").write.mode("error").text(path)
     return out
 
 

@@ -71,3 +71,20 @@ def test_no_pairs_gives_null_mse(spark):
     empty = golden_tokens(spark).where("false")
     result = jobs.recommend_job(spark, M.entity_mentions(empty), None)
     assert result.pairs == 0 and result.mse is None and result.predictions.count() == 0
+
+
+def test_line_order_across_part_files(spark, sf_small):
+    from crawlens.sources.tables import read_table
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tokens = read_table(spark, sf_small, "tagged_tokens")
+        result = jobs.tagged_counts_job(spark, tokens, work_dir(spark, "order"))
+        local = result.lines_path[len("file:"):] if result.lines_path.startswith("file:") else result.lines_path
+        parts = sorted(p for p in os.listdir(local) if p.startswith("part-"))
+        assert len(parts) > 1
+        lines = [ln for p in parts for ln in open(os.path.join(local, p), encoding="utf-8").read().splitlines()]
+        from crawlens.sources.sinks import count_line
+        expected = [r.line for r in result.counts.select(count_line().alias("line"), "rank").orderBy("rank").collect()]
+        assert lines == expected
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
