@@ -162,20 +162,27 @@ def page_entity_cooccurrence(tokens: DataFrame, min_pages: int = 5) -> DataFrame
     """Pages on which two entities appear together, for pairs on >= min_pages pages.
 
     A-priori pruning: a pair can only reach ``min_pages`` if both entities
-    do, so entities on fewer pages are dropped before pairs are formed; pairs
-    are then formed per page among the remaining entities only.
+    do, so entities on fewer pages are dropped first.  Each page's remaining
+    entities are gathered into one sorted array (one shuffle by page) and the
+    ordered pairs are generated from it, so the page table is neither
+    computed nor shuffled twice as a self-join would.
     """
+    page = ["page_url", "fetched_at"]
     page_entities = (tokens.where(is_mention("tag"))
-                     .select("page_url", "fetched_at", F.col("word"), F.col("tag").alias("entity_type"))
+                     .select(*page, F.col("word"), F.col("tag").alias("entity_type"))
                      .distinct())
     frequent = (page_entities.groupBy(*ENTITY).agg(F.count(F.lit(1)).alias("_pages"))
                 .where(F.col("_pages") >= min_pages).select(*ENTITY))
     kept = page_entities.join(frequent, ENTITY, "left_semi")
-    a = kept.select("page_url", "fetched_at", F.col("word").alias("word_a"), F.col("entity_type").alias("type_a"))
-    b = kept.select("page_url", "fetched_at", F.col("word").alias("word_b"), F.col("entity_type").alias("type_b"))
-    smaller = (F.col("word_a") < F.col("word_b")) | (
-        (F.col("word_a") == F.col("word_b")) & (F.col("type_a") < F.col("type_b")))
-    pairs = a.join(b, ["page_url", "fetched_at"]).where(smaller)
-    return (pairs.groupBy("word_a", "type_a", "word_b", "type_b")
+    per_page = (kept.groupBy(*page)
+                .agg(F.array_sort(F.collect_list(F.struct("word", "entity_type"))).alias("ents"))
+                .where(F.size("ents") >= 2))
+    ents = F.col("ents")
+    pairs = F.flatten(F.transform(ents, lambda a, i: F.transform(
+        F.slice(ents, i + 2, F.greatest(F.size(ents) - i - 1, F.lit(0))),
+        lambda b: F.struct(a["word"].alias("word_a"), a["entity_type"].alias("type_a"),
+                           b["word"].alias("word_b"), b["entity_type"].alias("type_b")))))
+    return (per_page.select(F.inline(pairs))
+            .groupBy("word_a", "type_a", "word_b", "type_b")
             .agg(F.count(F.lit(1)).alias("pages"))
             .where(F.col("pages") >= min_pages))
