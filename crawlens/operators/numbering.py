@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crawlens.session import ensure_checkpoint_dir
+from crawlens.session import durable
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -27,10 +27,7 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str,
     deterministic.  The result equals ``row_number() over (order by ...) -
     1 + start`` but every step runs in parallel.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    ordered = (df.orderBy(*order)
-               .withColumn("_row_mid", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
+    ordered = durable(df.orderBy(*order).withColumn("_row_mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_row_mid"), 33)
     local = F.col("_row_mid").bitwiseAND(F.lit(_LOW_BITS))
     sizes = ordered.groupBy(part.alias("_row_part")).agg(F.count(F.lit(1)).alias("_row_cnt"))

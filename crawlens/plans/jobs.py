@@ -16,7 +16,7 @@ from crawlens.operators import mentions as M
 from crawlens.operators import recommend as R
 from crawlens.plans.checkpoints import checkpointed
 from crawlens.schemas import MENTIONS
-from crawlens.session import epoch_seconds
+from crawlens.session import durable, epoch_seconds
 from crawlens.sources.sinks import count_line, prediction_line, write_lines
 from crawlens.operators.numbering import number_rows
 
@@ -72,11 +72,11 @@ def recommend_job(spark: SparkSession, mentions: DataFrame, out_prefix: str | No
     """Fit ALS to the counts, report training MSE, write predictions<ts>."""
     ts = ts if ts is not None else epoch_seconds()
     _, _, _, rated = model_inputs(mentions)
-    rated = rated.checkpoint(eager=True)
+    rated = durable(rated)
     model = R.fit(rated, **als_params)
     scored = R.score(model, rated).select(*M.KEY, F.col("rating").cast("bigint").alias("n"),
                                           "prediction")
-    scored = scored.checkpoint(eager=True)
+    scored = durable(scored)
     stats = R.mse(scored.withColumnRenamed("n", "rating")).first()
     path = None
     if out_prefix is not None:

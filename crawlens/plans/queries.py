@@ -9,23 +9,26 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crawlens.operators import mentions as M
 from crawlens.operators import recommend as R
 from crawlens.operators import records as W
+from crawlens.operators import tagger as L
 from crawlens.operators import tagging as T
 from crawlens.operators.numbering import number_rows
 from crawlens.operators.sketches import approx_top_entities
 from crawlens.plans import jobs
-from crawlens.plans.checkpoints import checkpointed, write_checkpoint
+from crawlens.plans.checkpoints import checkpointed
 from crawlens.plans.merge import current, merge_crawl
+from crawlens.plans.pipeline import articles, pages_from_records, pages_job
 from crawlens.schemas import MENTIONS
-from crawlens.session import work_dir
-from crawlens.streaming import jobs as S_
+from crawlens.session import durable, work_dir
+from crawlens.streaming import jobs as streams
 from crawlens.sources.sinks import count_line, global_count_line, prediction_line, write_json, write_lines
 from crawlens.sources.tables import read_table
+from crawlens.sources.warc import empty_crawls, select_archives
 
 OLD_CRAWL = "CRAWL-2026-09"
 NEW_CRAWL = "CRAWL-2026-13"
@@ -193,7 +196,7 @@ def write_predictions_text_query(spark, data_dir):
 
 def save_and_reload_model_query(spark, data_dir):
     _, sites, entities, rated = jobs.model_inputs(_mentions(spark, data_dir))
-    rated = rated.checkpoint(eager=True)
+    rated = durable(rated)
     model = R.fit(rated)
     path = work_dir(spark, "save_and_reload_model")
     before = R.score(model, rated).select(*M.KEY, F.col("prediction").alias("prediction_before"))
@@ -208,7 +211,7 @@ def save_and_reload_model_query(spark, data_dir):
 
 def als_training_curve_query(spark, data_dir, iterations: int = R.ITERATIONS):
     _, _, _, rated = jobs.model_inputs(_mentions(spark, data_dir))
-    rated = rated.checkpoint(eager=True)
+    rated = durable(rated)
     rows = []
     for k in range(1, iterations + 1):
         model = R.fit(rated, iterations=k)
@@ -221,7 +224,7 @@ def als_training_curve_query(spark, data_dir, iterations: int = R.ITERATIONS):
 
 def _split(spark, data_dir):
     _, _, _, rated = jobs.model_inputs(_mentions(spark, data_dir))
-    return R.holdout_split(rated).checkpoint(eager=True)
+    return durable(R.holdout_split(rated))
 
 
 def als_holdout_evaluation_query(spark, data_dir):
@@ -330,7 +333,6 @@ def parse_http_requests_query(spark, data_dir):
 
 
 def html_pages_query(spark, data_dir):
-    from pyspark.sql import Observation
     seen = Observation("html_pages")
     pages = W.html_pages(_records(spark, data_dir), seen)
     folder = work_dir(spark, "html_pages")
@@ -370,46 +372,45 @@ def gazetteer_coverage_query(spark, data_dir):
 # -- streaming ----------------------------------------------------------------------
 
 def _stream_of(spark, data_dir, name):
-    return S_.read_stream(spark, data_dir, S_.SCHEMAS[name], f"{name}.parquet", files_per_batch=1)
+    return streams.read_stream(spark, data_dir, streams.SCHEMAS[name], f"{name}.parquet", files_per_batch=1)
 
 
 def streaming_site_entity_counts_query(spark, data_dir):
     root = work_dir(spark, "streaming_site_entity_counts")
     for _ in range(2):  # a second start resumes from the checkpoint and adds nothing
-        S_.site_entity_counts_stream(_stream_of(spark, data_dir, "tagged_tokens"), f"{root}/counts",
+        streams.site_entity_counts_stream(_stream_of(spark, data_dir, "tagged_tokens"), f"{root}/counts",
                                      f"{root}/checkpoint")
-    return S_.latest_counts(spark, f"{root}/counts")
+    return streams.latest_counts(spark, f"{root}/counts")
 
 
 def streaming_daily_mentions_query(spark, data_dir):
     root = work_dir(spark, "streaming_daily_mentions")
     for _ in range(2):
-        S_.daily_mentions_stream(_stream_of(spark, data_dir, "tagged_tokens"), f"{root}/table",
+        streams.daily_mentions_stream(_stream_of(spark, data_dir, "tagged_tokens"), f"{root}/table",
                                  f"{root}/checkpoint")
-    return S_.daily_mentions(spark, f"{root}/table")
+    return streams.daily_mentions(spark, f"{root}/table")
 
 
 def streaming_record_dedupe_query(spark, data_dir):
     root = work_dir(spark, "streaming_record_dedupe")
     for _ in range(2):
-        S_.record_dedupe_stream(_stream_of(spark, data_dir, "warc_records"), f"{root}/records",
+        streams.record_dedupe_stream(_stream_of(spark, data_dir, "warc_records"), f"{root}/records",
                                 f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/records").select(*S_.RECORD_COLUMNS)
+    return spark.read.parquet(f"{root}/records").select(*streams.RECORD_COLUMNS)
 
 
 def streaming_file_ingest_query(spark, data_dir):
     root = work_dir(spark, "streaming_file_ingest")
     for _ in range(2):
-        S_.file_ingest_stream(_stream_of(spark, data_dir, "archive_files"), _records(spark, data_dir),
+        streams.file_ingest_stream(_stream_of(spark, data_dir, "archive_files"), _records(spark, data_dir),
                               CRAWL_ROOT, "CC", f"{root}/ingested", f"{root}/checkpoint")
-    return S_.ingest_summary(spark, f"{root}/ingested")
+    return streams.ingest_summary(spark, f"{root}/ingested")
 
 
 # -- main text and whole jobs -------------------------------------------------------
 
 def extract_main_text_query(spark, data_dir):
     """Article text of the decoded HTML responses and of the pages table."""
-    from crawlens.plans.pipeline import articles, pages_from_records
     from_records = articles(pages_from_records(_records(spark, data_dir)))
     pages = read_table(spark, data_dir, "pages").select(F.col("page_id").cast("string").alias("page_id"),
                                                         "url", "html")
@@ -418,7 +419,6 @@ def extract_main_text_query(spark, data_dir):
 
 
 def pages_entity_job_query(spark, data_dir):
-    from crawlens.plans.pipeline import pages_job
     root = work_dir(spark, "pages_entity_job")
     pages = read_table(spark, data_dir, "pages").select(F.col("page_id").cast("string").alias("page_id"),
                                                         "url", "html")
@@ -429,7 +429,6 @@ def pages_entity_job_query(spark, data_dir):
 
 def list_crawl_files_query(spark, data_dir):
     """Archives a run reads, per crawl folder of the listing; empty folders are reported."""
-    from crawlens.sources.warc import empty_crawls, select_archives
     listing = read_table(spark, data_dir, "archive_files")
     empty_crawls(listing, CRAWL_ROOT, "CC").write.mode("error").parquet(
         f"{work_dir(spark, 'list_crawl_files')}/empty_crawls")
@@ -439,15 +438,13 @@ def list_crawl_files_query(spark, data_dir):
 # -- learned tagger -----------------------------------------------------------------
 
 def _labelled_sentences(spark, data_dir):
-    from crawlens.operators import tagger as L
     tokens = _tokens(spark, data_dir)
     labelled = tokens.where(F.col("tag").isin(*L.LABELS)).select(*T.TOKEN_KEY, "tag").distinct()
     sents = L.sentence_rows(labelled, read_table(spark, data_dir, "word_clusters"), with_tag=True)
-    return sents.withColumn("held_out", L.page_holdout(sents)).checkpoint(eager=True)
+    return durable(sents.withColumn("held_out", L.page_holdout(sents)))
 
 
 def _train_tagger(spark, data_dir, path):
-    from crawlens.operators import tagger as L
     sents = _labelled_sentences(spark, data_dir)
     train = L.token_features(sents.where(~F.col("held_out") & ~F.col("clash")), with_tag=True)
     model = L.fit(train)
@@ -456,7 +453,6 @@ def _train_tagger(spark, data_dir, path):
 
 
 def token_features_query(spark, data_dir):
-    from crawlens.operators import tagger as L
     tokens = _tokens(spark, data_dir).select(*T.TOKEN_KEY).distinct()
     sents = L.sentence_rows(tokens, read_table(spark, data_dir, "word_clusters"))
     return L.token_features(sents).select(*T.TOKEN_KEY, "features")
@@ -464,7 +460,6 @@ def token_features_query(spark, data_dir):
 
 def fit_tagger_query(spark, data_dir):
     """Learn on about 80% of pages, store the weights, score the held-out pages."""
-    from crawlens.operators import tagger as L
     path = f"{work_dir(spark, 'fit_tagger')}/weights"
     sents = _train_tagger(spark, data_dir, path)
     model = L.load(path)
@@ -475,7 +470,6 @@ def fit_tagger_query(spark, data_dir):
 
 def apply_learned_tagger_query(spark, data_dir):
     """Tag every distinct token with weights learned earlier and loaded once."""
-    from crawlens.operators import tagger as L
     path = f"{work_dir(spark, 'apply_learned_tagger')}/weights"
     _train_tagger(spark, data_dir, path)
     model = L.load(path)

@@ -168,3 +168,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+
+
+def durable(df):
+    """Checkpoint ``df`` to the shared checkpoint folder (eagerly).
+
+    Cuts lineage, so a lost executor costs a re-read of the checkpoint rather
+    than a recomputation of everything before it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -9,7 +9,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from crawlens.functions.urls import url_host
 from crawlens.operators import records as W
