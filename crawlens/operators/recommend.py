@@ -22,14 +22,18 @@ SEED = 20161
 MIN_BLOCKS = 8
 
 
-def site_index(mentions: DataFrame) -> DataFrame:
-    """Distinct non-null sites with ids 0..n-1."""
-    return dense_ids(mentions.where(F.col("site").isNotNull()), ["site"], "site_id")
+def site_index(counts: DataFrame) -> DataFrame:
+    """Distinct non-null sites with ids 0..n-1.
+
+    Takes counts (or mentions); counts are far smaller than the mentions
+    they summarise, so the dictionaries never re-read the token table.
+    """
+    return dense_ids(counts.where(F.col("site").isNotNull()), ["site"], "site_id")
 
 
-def entity_index(mentions: DataFrame) -> DataFrame:
-    """Distinct entities of mentions on named sites, with ids 0..n-1."""
-    return dense_ids(mentions.where(F.col("site").isNotNull()), ENTITY, "entity_id")
+def entity_index(counts: DataFrame) -> DataFrame:
+    """Distinct entities mentioned on named sites, with ids 0..n-1."""
+    return dense_ids(counts.where(F.col("site").isNotNull()), ENTITY, "entity_id")
 
 
 def ratings(counts: DataFrame, sites: DataFrame, entities: DataFrame) -> DataFrame:

@@ -60,10 +60,14 @@ def tagged_counts_job(spark: SparkSession, tokens: DataFrame, out_prefix: str,
 
 
 def model_inputs(mentions: DataFrame):
-    """Counts, dictionaries and ratings of the factor model."""
-    counts = M.site_entity_counts(mentions)
-    sites = R.site_index(mentions)
-    entities = R.entity_index(mentions)
+    """Counts, dictionaries and ratings of the factor model.
+
+    Counts are computed once and stored; the dictionaries and ratings are
+    derived from them, so the mentions are read a single time.
+    """
+    counts = durable(M.site_entity_counts(mentions))
+    sites = R.site_index(counts)
+    entities = R.entity_index(counts)
     return counts, sites, entities, R.ratings(counts, sites, entities)
 
 

@@ -164,11 +164,11 @@ def merge_crawl_counts_query(spark, data_dir):
 # -- factor model --------------------------------------------------------------
 
 def site_index_query(spark, data_dir):
-    return R.site_index(_mentions(spark, data_dir))
+    return R.site_index(M.site_entity_counts(_mentions(spark, data_dir)))
 
 
 def entity_index_query(spark, data_dir):
-    return R.entity_index(_mentions(spark, data_dir))
+    return R.entity_index(M.site_entity_counts(_mentions(spark, data_dir)))
 
 
 def site_entity_ratings_query(spark, data_dir):
