@@ -17,6 +17,7 @@ from crawlens.functions.urls import url_host
 from crawlens.operators import records as W
 from crawlens.operators.maintext import main_text
 from crawlens.operators import mentions as M
+from crawlens.operators import tagger as learned
 from crawlens.operators.mentions import union_mentions
 from crawlens.operators.partitioning import rebalance
 from crawlens.operators.tagging import rule_tags, tokenize
@@ -49,10 +50,22 @@ def articles(pages: DataFrame, partitions: int | None = None) -> DataFrame:
     return main_text(spread).where(F.col("text").isNotNull())
 
 
-def article_mentions(arts: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Entity mentions (site, word, entity_type) of article texts, by the rule tagger."""
+def article_mentions(arts: DataFrame, gazetteer: DataFrame | None, tagger_path: str | None = None,
+                     clusters: DataFrame | None = None) -> DataFrame:
+    """Entity mentions (site, word, entity_type) of article texts.
+
+    Tags come from the rule tagger (gazetteer plus numeric patterns), or,
+    with ``tagger_path``, from a learned sequence tagger saved there (its
+    weights are loaded once; ``clusters`` is its word-cluster lexicon).
+    """
     tokens = tokenize(arts, PAGE)
-    tagged = rule_tags(tokens, gazetteer, PAGE)
+    if tagger_path:
+        model = learned.load(tagger_path)
+        sents = learned.sentence_rows(tokens, clusters, PAGE)
+        tagged = (learned.predict(model, learned.token_features(sents, PAGE), PAGE)
+                  .withColumnRenamed("predicted_tag", "predicted"))
+    else:
+        tagged = rule_tags(tokens, gazetteer, PAGE)
     return (tagged.where(F.col("predicted") != OUTSIDE)
             .select(url_host("url").alias("site"), "word", F.col("predicted").alias("entity_type")))
 
@@ -89,23 +102,26 @@ def run_from_mentions(spark: SparkSession, extract, out_prefix: str, checkpoint:
     return JobResult(ranked, model.mse, model.pairs, counts_path, model.lines_path, reused)
 
 
-def pages_job(spark: SparkSession, pages: DataFrame, gazetteer: DataFrame, out_prefix: str,
-              checkpoint: str, partitions: int | None = None, ts: int | None = None) -> JobResult:
+def pages_job(spark: SparkSession, pages: DataFrame, gazetteer: DataFrame | None, out_prefix: str,
+              checkpoint: str, partitions: int | None = None, ts: int | None = None,
+              tagger_path: str | None = None, clusters: DataFrame | None = None) -> JobResult:
     """The whole job from a table of raw pages (page_id, url, html)."""
     def extract():
-        return article_mentions(articles(pages, partitions), gazetteer)
+        return article_mentions(articles(pages, partitions), gazetteer, tagger_path, clusters)
     return run_from_mentions(spark, extract, out_prefix, checkpoint, ts)
 
 
-def crawl_job(spark: SparkSession, crawl_dirs: list[str], gazetteer: DataFrame, out_prefix: str,
+def crawl_job(spark: SparkSession, crawl_dirs: list[str], gazetteer: DataFrame | None, out_prefix: str,
               checkpoint: str, prefix: str = "CC", partitions: int | None = None,
-              ts: int | None = None) -> JobResult:
+              ts: int | None = None, tagger_path: str | None = None,
+              clusters: DataFrame | None = None) -> JobResult:
     """The whole job from crawl folders of WARC archives."""
     def extract():
         per_crawl = []
         for folder in crawl_dirs:
             records = archive_records(spark, [folder], prefix).where(F.col("error").isNull())
-            per_crawl.append(article_mentions(articles(pages_from_records(records), partitions), gazetteer))
+            arts = articles(pages_from_records(records), partitions)
+            per_crawl.append(article_mentions(arts, gazetteer, tagger_path, clusters))
         return union_mentions(*per_crawl)
     if not crawl_dirs:
         raise ValueError("no crawl folders given")

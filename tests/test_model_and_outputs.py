@@ -88,3 +88,26 @@ def test_line_order_across_part_files(spark, sf_small):
         assert lines == expected
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_pages_job_with_learned_tagger(spark, sf_small):
+    """Train on labelled tokens, then tag made-up pages with the stored weights."""
+    from crawlens.operators import tagger as L
+    from crawlens.operators import tagging as T
+    from crawlens.plans.pipeline import pages_job
+    from crawlens.sources.tables import read_table
+    tokens = read_table(spark, sf_small, "tagged_tokens")
+    clusters = read_table(spark, sf_small, "word_clusters")
+    labelled = tokens.where(F.col("tag").isin(*L.LABELS)).select(*T.TOKEN_KEY, "tag").distinct()
+    sents = L.sentence_rows(labelled, clusters, with_tag=True).where(~F.col("clash"))
+    path = f"{work_dir(spark, 'tagger')}/weights"
+    L.save(L.fit(L.token_features(sents, with_tag=True), iterations=20), path)
+    # A made-up page: the tagger should find the amount and the percentage.
+    html = ("<html><body><article><p>The council said sales rose 12 % to $ 400 in the quarter, "
+            "a figure the report gave with more detail than any earlier statement on the matter.</p>"
+            "</article></body></html>")
+    pages = spark.createDataFrame([("p1", "http://news.example/a", html)], "page_id string, url string, html string")
+    root = work_dir(spark, "learned_job")
+    result = pages_job(spark, pages, None, f"{root}/out", f"{root}/mentions", tagger_path=path, clusters=clusters)
+    found = {(r.word, r.entity_type) for r in result.counts.collect()}
+    assert ("$", "MONEY") in found and ("%", "PERCENT") in found
