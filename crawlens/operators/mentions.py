@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from crawlens.functions.urls import url_host
 from crawlens.operators.numbering import number_rows
 from crawlens.schemas import ENTITY_TYPES, OUTSIDE
+from crawlens.session import durable
 
 KEY = ["site", "word", "entity_type"]
 ENTITY = ["word", "entity_type"]
@@ -101,7 +102,8 @@ def top_entities_per_site(counts: DataFrame, k: int = 10) -> DataFrame:
 
 def top_sites_per_entity(counts: DataFrame, k: int = 5, min_sites: int = 2) -> DataFrame:
     """The k sites mentioning each entity most, for entities on >= min_sites sites."""
-    named = counts.where(F.col("site").isNotNull())
+    # Stored once: both the site count per entity and the ranking read it.
+    named = durable(counts.where(F.col("site").isNotNull()))
     wide = (named.groupBy(*ENTITY).agg(F.count(F.lit(1)).alias("_sites"))
             .where(F.col("_sites") >= min_sites).select(*ENTITY))
     w = Window.partitionBy(*ENTITY).orderBy(F.col("n").desc(), F.col("site"))
@@ -168,9 +170,10 @@ def page_entity_cooccurrence(tokens: DataFrame, min_pages: int = 5) -> DataFrame
     computed nor shuffled twice as a self-join would.
     """
     page = ["page_url", "fetched_at"]
-    page_entities = (tokens.where(is_mention("tag"))
-                     .select(*page, F.col("word"), F.col("tag").alias("entity_type"))
-                     .distinct())
+    # Stored once, so the tokens are read a single time for both uses below.
+    page_entities = durable(tokens.where(is_mention("tag"))
+                            .select(*page, F.col("word"), F.col("tag").alias("entity_type"))
+                            .distinct())
     frequent = (page_entities.groupBy(*ENTITY).agg(F.count(F.lit(1)).alias("_pages"))
                 .where(F.col("_pages") >= min_pages).select(*ENTITY))
     kept = page_entities.join(frequent, ENTITY, "left_semi")
