@@ -8,6 +8,7 @@ must be shared storage; a machine-local fallback is only taken in local mode.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import time
 import uuid
@@ -96,10 +97,6 @@ def epoch_seconds() -> int:
     return int(time.time())
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
 def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
@@ -131,8 +128,6 @@ def ensure_python_package(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if getattr(sc, "_crawlens_shipped", False):
         return
-    import shutil
-
     import crawlens
     root = os.path.dirname(os.path.abspath(crawlens.__file__))
     folder = tempfile.mkdtemp(prefix="crawlens-zip-")
