@@ -133,3 +133,32 @@ def test_url_host(spark):
     df = spark.createDataFrame(URLS, "url string, expected string")
     for row in df.select("expected", url_host("url").alias("site")).collect():
         assert row.site == row.expected
+
+
+def test_command_line_job(spark, capsys):
+    """The whole job from a made-up archive folder, through the command line."""
+    from crawlens.__main__ import main
+    prefix = tempfile.mkdtemp(prefix="job-test-")
+    os.makedirs(os.path.join(prefix, "crawl"))
+    page = ("<html><body><article><p>On 2016-09-01 at 10:30 the analyst Ada Lovelace told the board "
+            "of Acme Corp in Paris that sales rose 5 % to $ 300 over the quarter, which was more than "
+            "the board had expected.</p></article></body></html>").encode()
+    records = b""
+    for n, host in enumerate(["a.example", "b.example", "a.example"]):
+        msg = http("HTTP/1.1 200 OK", [("Content-Type", "text/html; charset=utf-8")], page)
+        records += gzip.compress(warc([("WARC-Type", "response"), ("WARC-Target-URI", f"http://{host}/{n}"),
+                                       ("Content-Length", str(len(msg)))], msg) + b"\r\n\r\n")
+    with open(os.path.join(prefix, "crawl", "CC-0.warc.gz"), "wb") as fh:
+        fh.write(records)
+    spark.createDataFrame([("Ada Lovelace", "PERSON"), ("Acme Corp", "ORGANIZATION"), ("Paris", "LOCATION")],
+                          "phrase string, entity_type string").write.parquet(os.path.join(prefix, "gazetteer.parquet"))
+    assert main([prefix, "4"], spark=spark) == 0
+    out = capsys.readouterr().out
+    assert "Mean squared error" in out
+    names = os.listdir(prefix)
+    counts = [n for n in names if n.startswith("count-per-site")]
+    preds = [n for n in names if n.startswith("predictions")]
+    assert len(counts) == 1 and len(preds) == 1 and counts[0][len("count-per-site"):] == preds[0][len("predictions"):]
+    lines = "".join(open(os.path.join(prefix, counts[0], p)).read()
+                    for p in sorted(os.listdir(os.path.join(prefix, counts[0]))) if p.startswith("part-"))
+    assert "((a.example,(Paris,LOCATION)),2)" in lines
