@@ -144,3 +144,16 @@ def main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     keep = [c for c in pages.columns if c != html_col]
     raw = pages.select(*keep, F.when(F.col(html_col).isNotNull(), article_text(F.col(html_col))).alias("text"))
     return raw.mapInPandas(_unescape_batches("text"), raw.schema)
+
+
+def drop_failed(articles: DataFrame, observation=None) -> DataFrame:
+    """Drops pages whose text could not be produced (null); empty text is kept.
+
+    With a ``pyspark.sql.Observation``, the numbers of kept and dropped pages
+    are recorded when the result is first computed.
+    """
+    if observation is not None:
+        articles = articles.observe(observation,
+                                    F.sum(F.when(F.col("text").isNull(), 1).otherwise(0)).alias("dropped"),
+                                    F.sum(F.when(F.col("text").isNotNull(), 1).otherwise(0)).alias("kept"))
+    return articles.where(F.col("text").isNotNull())

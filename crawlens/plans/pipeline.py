@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from crawlens.functions.urls import url_host
 from crawlens.operators import records as W
-from crawlens.operators.maintext import main_text
+from crawlens.operators.maintext import drop_failed, main_text
 from crawlens.operators import mentions as M
 from crawlens.operators import tagger as learned
 from crawlens.operators.mentions import union_mentions
@@ -41,13 +41,14 @@ class JobResult:
     reused_checkpoint: bool
 
 
-def articles(pages: DataFrame, partitions: int | None = None) -> DataFrame:
+def articles(pages: DataFrame, partitions: int | None = None, observation=None) -> DataFrame:
     """Main text of each page (page_id, url, text); failed pages dropped.
 
-    ``partitions`` spreads the pages evenly before the costly text steps.
+    ``partitions`` spreads the pages evenly before the costly text steps;
+    ``observation`` records how many pages were kept and dropped.
     """
     spread = rebalance(pages.select("page_id", "url", "html"), partitions)
-    return main_text(spread).where(F.col("text").isNotNull())
+    return drop_failed(main_text(spread), observation)
 
 
 def article_mentions(arts: DataFrame, gazetteer: DataFrame | None, tagger_path: str | None = None,

@@ -111,3 +111,17 @@ def test_pages_job_with_learned_tagger(spark, sf_small):
     result = pages_job(spark, pages, None, f"{root}/out", f"{root}/mentions", tagger_path=path, clusters=clusters)
     found = {(r.word, r.entity_type) for r in result.counts.collect()}
     assert ("$", "MONEY") in found and ("%", "PERCENT") in found
+
+
+def test_drop_failed_counts_rejects(spark):
+    from pyspark.sql import Observation
+    from crawlens.plans.pipeline import articles
+    # Made-up pages: one article, one page of navigation only, one missing body.
+    pages = spark.createDataFrame([
+        ("1", "http://a.example/1", "<html><body><article><p>" + "word " * 30 + "</p></article></body></html>"),
+        ("2", "http://a.example/2", "<html><body><nav><a href='/'>home</a></nav></body></html>"),
+        ("3", "http://a.example/3", None)], "page_id string, url string, html string")
+    seen = Observation("pages")
+    got = {r.page_id: r.text for r in articles(pages, observation=seen).collect()}
+    assert set(got) == {"1", "2"} and got["2"] == "" and got["1"].startswith("word")
+    assert seen.get == {"dropped": 1, "kept": 2}
