@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 CRLF = "\r\n"
 STATUS_LINE = r"^HTTP/[0-9]\.[0-9] ([0-9]{3}) "
+STATUS_PARTS = r"^(HTTP/[0-9]\.[0-9]) ([0-9]{3}) (.*)$"
 REQUEST_LINE = r"^(\S+) (\S+) HTTP/[0-9]\.[0-9]$"
 ENTITY_METHODS = ["POST", "PUT", "PATCH"]
 
@@ -175,6 +176,12 @@ def payload_stats(content: pd.Series, chunked: pd.Series, length: pd.Series) ->
     return pd.DataFrame({"payload_length": lengths, "payload_sha1": digests})
 
 
+@F.pandas_udf(T.BinaryType())
+def payload_bytes(content: pd.Series, chunked: pd.Series, length: pd.Series) -> pd.Series:
+    """The de-framed payload itself (Content-Encoding is not undone)."""
+    return pd.Series([payload_of(bytes(m), bool(c), n) for m, c, n in zip(content, chunked, length)])
+
+
 @F.pandas_udf(T.LongType())
 def payload_length(content: pd.Series, chunked: pd.Series, length: pd.Series) -> pd.Series:
     return pd.Series([len(payload_of(bytes(m), bool(c), n)) for m, c, n in zip(content, chunked, length)])

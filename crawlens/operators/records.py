@@ -211,6 +211,36 @@ def parse_responses(records: DataFrame) -> DataFrame:
     return distinct_records(out)
 
 
+def http_responses(records: DataFrame) -> DataFrame:
+    """Each response as an HTTP message: version, status, reason, headers in
+    order, first Content-Type, and the de-framed payload bytes.
+
+    A status line that does not parse gives ``error = 'bad_status_line'`` and
+    nulls.  Copies of a record are dropped before the payload is cut out.
+    """
+    ensure_python_package(records.sparkSession)
+    narrow = distinct_records(of_type(records).select(*RECORD, "target_uri", "content"))
+    head = H.message_head("content")
+    line = H.start_line(head)
+    ok = line.rlike(H.STATUS_PARTS)
+    parts = rebalance(narrow).select(*RECORD, "target_uri", "content", ok.alias("_ok"),
+                                     F.regexp_extract(line, H.STATUS_PARTS, 1).alias("_version"),
+                                     F.regexp_extract(line, H.STATUS_PARTS, 2).alias("_status"),
+                                     F.regexp_extract(line, H.STATUS_PARTS, 3).alias("_reason"),
+                                     H.header_fields(head).alias("http_headers"))
+    chunked, length = _framing(F.col("http_headers"))
+    okc = F.col("_ok")
+    return parts.select(
+        *RECORD, F.col("target_uri").alias("url"),
+        F.when(okc, F.col("_version")).alias("version"),
+        F.when(okc, F.col("_status").cast("int")).alias("status"),
+        F.when(okc, F.col("_reason")).alias("reason"),
+        F.when(okc, F.col("http_headers")).alias("http_headers"),
+        F.when(okc, H.first_header(F.col("http_headers"), "Content-Type")).alias("content_type"),
+        F.when(okc, H.payload_bytes(F.col("content"), chunked, length)).alias("payload"),
+        F.when(~okc, F.lit("bad_status_line")).alias("error"))
+
+
 def parse_requests(records: DataFrame) -> DataFrame:
     """Method, target, Host header and body length of each request record."""
     ensure_python_package(records.sparkSession)

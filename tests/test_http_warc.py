@@ -162,3 +162,14 @@ def test_command_line_job(spark, capsys):
     lines = "".join(open(os.path.join(prefix, counts[0], p)).read()
                     for p in sorted(os.listdir(os.path.join(prefix, counts[0]))) if p.startswith("part-"))
     assert "((a.example,(Paris,LOCATION)),2)" in lines
+
+
+def test_http_responses_table(responses):
+    got = {r.record_offset: r for r in W.http_responses(responses).collect()}
+    assert len(got) == len(CASES)
+    assert got[1].payload == HTML.encode() and got[1].version == "HTTP/1.1" and got[1].reason == "OK"
+    assert [h.name for h in got[1].http_headers] == ["Content-Type", "Content-Length", "Transfer-Encoding"]
+    assert gzip.decompress(got[2].payload) == HTML.encode()  # content coding is kept
+    assert got[3].status == 404 and got[3].reason == "Not Found"
+    assert got[5].error == "bad_status_line" and got[5].payload is None
+    assert got[7].payload == HTML.encode()[:5]
