@@ -127,11 +127,26 @@ def payload_of(message: bytes, chunked: bool, length) -> bytes:
     return body
 
 
+def _gunzip(data: bytes) -> bytes:
+    """All gzip members of ``data``; a cut or damaged later member ends the text there."""
+    out = b""
+    while data:
+        member = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        try:
+            out += member.decompress(data)
+        except zlib.error:
+            if not out:
+                raise
+            break
+        data = member.unused_data
+    return out
+
+
 def inflate(data: bytes, encoding) -> bytes:
     enc = (encoding or "").strip().lower()
     try:
         if enc in ("gzip", "x-gzip"):
-            return zlib.decompressobj(16 + zlib.MAX_WBITS).decompress(data)
+            return _gunzip(data)
         if enc == "deflate":
             try:
                 return zlib.decompressobj().decompress(data)
@@ -150,7 +165,7 @@ def sniff_charset(data: bytes):
 def decode_text(data: bytes, charset: str) -> str:
     try:
         return data.decode(charset, errors="replace")
-    except LookupError:
+    except (LookupError, ValueError):  # unknown names, and names of codecs that do not decode pages
         return data.decode("utf-8", errors="replace")
 
 

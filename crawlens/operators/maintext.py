@@ -22,11 +22,13 @@ from crawlens.session import ensure_python_package
 # style go first: their text may contain markup such as "</p>".
 _DROP_FIRST = [r"(?is)<script\b[^>]*>.*?(?:</script\s*>|$)",
                r"(?is)<style\b[^>]*>.*?(?:</style\s*>|$)"]
-_DROP_THEN = [r"(?is)<head\b[^>]*>.*?(?:</head\s*>|$)",
+# The end tag of a head may be left out: the head then ends where the body or
+# the first block begins.  Other elements go only if they are closed.
+_DROP_THEN = [r"(?is)<head\b[^>]*>.*?(?:</head\s*>|(?=<(?:body|p|div|h[1-6]|article|section|header|main|ul|ol|table)\b))",
               r"(?s)<!--.*?(?:-->|$)",
-              r"(?is)<nav\b[^>]*>.*?(?:</nav\s*>|$)",
-              r"(?is)<footer\b[^>]*>.*?(?:</footer\s*>|$)",
-              r"(?is)<aside\b[^>]*>.*?(?:</aside\s*>|$)"]
+              r"(?is)<nav\b[^>]*>.*?</nav\s*>",
+              r"(?is)<footer\b[^>]*>.*?</footer\s*>",
+              r"(?is)<aside\b[^>]*>.*?</aside\s*>"]
 _BLOCK_TAGS = ("p|div|h[1-6]|article|section|header|main|li|ul|ol|dl|dt|dd|table|tr|td|th|"
                "blockquote|pre|form|br|hr|body|html|figure|figcaption")
 _BLOCK_SPLIT = r"(?i)<\s*/?\s*(?:" + _BLOCK_TAGS + r")\b[^>]*>"

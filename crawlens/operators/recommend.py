@@ -19,7 +19,10 @@ RANK = 10
 ITERATIONS = 20
 REG = 1.0
 SEED = 20161
-MIN_BLOCKS = 8
+# Blocks per side of the factorization.  They are part of what makes a fit
+# repeatable, so they depend neither on the cluster nor on the data; pass more
+# for a crawl of many billions of pairs.
+BLOCKS = 16
 
 
 def site_index(counts: DataFrame) -> DataFrame:
@@ -49,7 +52,7 @@ def ratings(counts: DataFrame, sites: DataFrame, entities: DataFrame) -> DataFra
 
 
 def als(rank: int = RANK, iterations: int = ITERATIONS, reg: float = REG,
-        seed: int = SEED, blocks: int = MIN_BLOCKS) -> ALS:
+        seed: int = SEED, blocks: int = BLOCKS) -> ALS:
     """Explicit-feedback ALS with fixed seed and block counts (repeatable)."""
     return ALS(rank=rank, maxIter=iterations, regParam=reg, seed=seed,
                implicitPrefs=False, nonnegative=False,
@@ -58,21 +61,11 @@ def als(rank: int = RANK, iterations: int = ITERATIONS, reg: float = REG,
                checkpointInterval=5)
 
 
-def default_blocks(spark) -> int:
-    """Blocks per side: one per core of the cluster, at least MIN_BLOCKS.
-
-    The block count is part of what makes a fit repeatable, so it depends
-    only on the cluster size, never on the data.
-    """
-    return max(MIN_BLOCKS, spark.sparkContext.defaultParallelism)
-
-
 def fit(rated: DataFrame, **params) -> ALSModel | None:
     """Fit ALS; ``None`` when there are no ratings."""
     ensure_checkpoint_dir(rated.sparkSession)
     if rated.isEmpty():
         return None
-    params.setdefault("blocks", default_blocks(rated.sparkSession))
     return als(**params).fit(rated)
 
 

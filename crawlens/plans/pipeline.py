@@ -116,12 +116,13 @@ def crawl_job(spark: SparkSession, crawl_dirs: list[str], gazetteer: DataFrame |
               checkpoint: str, prefix: str = "CC", partitions: int | None = None,
               ts: int | None = None, tagger_path: str | None = None,
               clusters: DataFrame | None = None) -> JobResult:
-    """The whole job from crawl folders of WARC archives."""
+    """The whole job from crawl folders of WARC archives; ``partitions`` tasks share the pages of each archive."""
     def extract():
         per_crawl = []
         for folder in crawl_dirs:
             records = archive_records(spark, [folder], prefix).where(F.col("error").isNull())
-            arts = articles(pages_from_records(records), partitions)
+            tasks = partitions and partitions * max(1, list_archives(spark, folder, prefix).count())
+            arts = articles(pages_from_records(records), tasks)
             per_crawl.append(article_mentions(arts, gazetteer, tagger_path, clusters))
         return union_mentions(*per_crawl)
     if not crawl_dirs:

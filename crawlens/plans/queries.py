@@ -24,14 +24,15 @@ from crawlens.plans.checkpoints import checkpointed
 from crawlens.plans.merge import current, merge_crawl
 from crawlens.plans.pipeline import articles, pages_from_records, pages_job
 from crawlens.schemas import MENTIONS
-from crawlens.session import durable, work_dir
+from crawlens.session import durable, epoch_seconds, work_dir
 from crawlens.streaming import jobs as streams
 from crawlens.sources.sinks import count_line, global_count_line, prediction_line, write_json, write_lines
-from crawlens.sources.tables import read_table
+from crawlens.sources.tables import read_table, table_path
 from crawlens.sources.warc import empty_crawls, select_archives
 
 OLD_CRAWL = "CRAWL-2026-09"
 NEW_CRAWL = "CRAWL-2026-13"
+STREAM_FILES = 100  # new files read in one micro-batch
 
 
 def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +192,7 @@ def write_predictions_text_query(spark, data_dir):
     ranked = number_rows(result.predictions, [F.col("prediction").asc(), F.col("site"),
                                               F.col("word"), F.col("entity_type")], "rank")
     return write_lines(ranked, prediction_line(),
-                       f"{work_dir(spark, 'write_predictions_text')}/predictions")
+                       f"{work_dir(spark, 'write_predictions_text')}/predictions{epoch_seconds()}")
 
 
 def save_and_reload_model_query(spark, data_dir):
@@ -372,7 +373,9 @@ def gazetteer_coverage_query(spark, data_dir):
 # -- streaming ----------------------------------------------------------------------
 
 def _stream_of(spark, data_dir, name):
-    return streams.read_stream(spark, data_dir, streams.SCHEMAS[name], f"{name}.parquet", files_per_batch=1)
+    # A pattern that fits this one name: a stream takes it for a file as well as for a folder of files.
+    path = table_path(data_dir, name)
+    return streams.read_stream(spark, f"{path[:-1]}[{path[-1]}]", streams.SCHEMAS[name], files_per_batch=STREAM_FILES)
 
 
 def streaming_site_entity_counts_query(spark, data_dir):

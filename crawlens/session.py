@@ -110,13 +110,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small marker file (used to flag completed steps)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(hpath, True)
+    """Create a small marker file (used to flag completed steps).
+
+    The text is written under a temporary name first, so that a marker is
+    either whole or absent.  A marker that exists already stays as it is.
+    """
+    hpath, fs = _fs(spark, path)
+    draft, _ = _fs(spark, f"{path.rsplit('/', 1)[0]}/.{uuid.uuid4().hex}")
+    out = fs.create(draft, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    if fs.exists(hpath) or not fs.rename(draft, hpath):
+        fs.delete(draft, False)
+        if not fs.exists(hpath):
+            raise OSError(f"cannot write {path}")
 
 
 def ensure_python_package(spark: SparkSession) -> None:
