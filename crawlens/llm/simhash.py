@@ -97,7 +97,9 @@ def links(prints: DataFrame) -> DataFrame:
 
 def near_groups(prints: DataFrame) -> DataFrame:
     """(fp, group) for every distinct value of ``fp`` that is linked to another; ``group`` is one of its members."""
-    return components(links(prints.select("fp").distinct()))
+    # Each value grows to 64 index entries, so even a small table is spread over all tasks.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return components(links(prints.select("fp").distinct().repartition(tasks, "fp")))
 
 
 def label_groups(docs: DataFrame, doc_id: str = "doc_id", name: str = "fingerprint") -> DataFrame:
@@ -117,17 +119,15 @@ def label_groups(docs: DataFrame, doc_id: str = "doc_id", name: str = "fingerpri
 def drop_near_copies(docs: DataFrame, shingle: int = 3, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each group, the one with the smallest id (null ids last), all columns unchanged.
 
-    Rows that share both id and fingerprint count as one document; one stays.
+    Of rows that share an id within a group, one stays.
     """
-    columns = docs.columns
-    work = docs.select(F.struct(*[docs[c] for c in columns]).alias("row"), docs[doc_id].alias("_id"), docs[text].alias("_text"))
-    marked = with_fingerprints(work, shingle, "_text", "_fp").drop("_text")
-    narrow = durable(with_fingerprints(docs.select(docs[doc_id].alias("_id"), docs[text].alias("_text")),
-                                       shingle, "_text", "_fp").drop("_text"))
-    grouped = near_groups(narrow.select(F.col("_fp").alias("fp")))
-    firsts = narrow.groupBy("_fp").agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_fp")).alias("first"))
-    kept = (firsts.join(grouped, F.col("_fp") == F.col("fp"), "left")
+    key = F.xxhash64(docs[text])
+    rows = docs.select(docs[doc_id].alias("_id"), key.alias("_key"), docs[text].alias("_text"))
+    prints = durable(with_fingerprints(rows, shingle, "_text", "_fp").drop("_text"))
+    firsts = prints.groupBy("_fp").agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_key")).alias("first"))
+    kept = (firsts.join(near_groups(prints.select(F.col("_fp").alias("fp"))), F.col("_fp") == F.col("fp"), "left")
             .groupBy(F.coalesce("group", "_fp")).agg(F.min("first").alias("first"))
-            .select(F.col("first._id").alias("_kept"), F.col("first._fp").alias("_kept_fp")))
-    return (marked.join(kept, (F.col("_fp") == F.col("_kept_fp")) & F.col("_id").eqNullSafe(F.col("_kept")), "left_semi")
-            .dropDuplicates(["_fp", "_id"]).select("row.*"))
+            .select(F.col("first._id").alias("_kept"), F.col("first._key").alias("_kept_key")))
+    whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[doc_id].alias("_id"), key.alias("_key"))
+    return (whole.join(kept, (F.col("_key") == F.col("_kept_key")) & F.col("_id").eqNullSafe(F.col("_kept")), "left_semi")
+            .dropDuplicates(["_key", "_id"]).select("row.*"))

@@ -34,6 +34,7 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
         for low, high in zip(cuts, cuts[1:]):
             if high > low:
                 yield batch.slice(low, high - low)
+    pa.default_memory_pool().release_unused()  # the worker goes on to other tasks
 
 
 def split_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, pa.Array]:
