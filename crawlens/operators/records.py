@@ -288,3 +288,13 @@ def html_pages(records: DataFrame, observation: Observation | None = None) -> Da
              .select(*RECORD, "url", "status", F.col("_d.charset").alias("charset"),
                      F.col("_d.html").alias("html")))
     return distinct_records(pages)
+
+
+def untagged_pages(records: DataFrame, tokens: DataFrame) -> DataFrame:
+    """HTML captures for which ``tokens`` has no row with their URL and time."""
+    heads = _heads(of_type(records).where(F.col("target_uri").isNotNull()), RECORD + ["target_uri", "warc_date"])
+    is_html = H.first_header(F.col("http_headers"), "Content-Type").startswith("text/html")
+    pages = distinct_records(heads.where(F.col("status").isNotNull() & is_html)
+                             .select(*RECORD, "target_uri", "warc_date"))
+    tagged = tokens.select(F.col("page_url").alias("target_uri"), F.col("fetched_at").alias("warc_date")).distinct()
+    return pages.join(tagged, ["target_uri", "warc_date"], "left_anti").select(*RECORD, "target_uri", "warc_date")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from crawlens.operators import mentions as M
 from crawlens.operators import recommend as R
 from crawlens.operators import records as W
+from crawlens.operators import reports as P
 from crawlens.operators import tagger as L
 from crawlens.operators import tagging as T
 from crawlens.operators.numbering import number_rows
@@ -64,12 +65,8 @@ def label_frequencies_query(spark, data_dir):
 
 
 def union_crawl_mentions_query(spark, data_dir):
-    tokens = _tokens(spark, data_dir)
-    per_crawl = [M.entity_mentions(tokens.where(F.col("crawl") == c), ["crawl"])
-                 for c in (OLD_CRAWL, NEW_CRAWL)]
-    others = M.entity_mentions(tokens.where(~F.col("crawl").isin(OLD_CRAWL, NEW_CRAWL)), ["crawl"])
-    stacked = M.union_mentions(*per_crawl, others)
-    return M.site_entity_counts(stacked, by=["crawl"]).select("crawl", *M.KEY, "n")
+    mentions = _mentions(spark, data_dir, ["crawl"])
+    return M.site_entity_counts(mentions, by=["crawl"]).select("crawl", *M.KEY, "n")
 
 
 def entity_site_reach_query(spark, data_dir):
@@ -112,6 +109,30 @@ def page_entity_cooccurrence_query(spark, data_dir):
     return M.page_entity_cooccurrence(_tokens(spark, data_dir))
 
 
+def full_name_counts_query(spark, data_dir):
+    return P.full_name_counts(_tokens(spark, data_dir))
+
+
+def trending_entities_query(spark, data_dir):
+    return P.trending_entities(_tokens(spark, data_dir))
+
+
+def distinctive_site_entities_query(spark, data_dir):
+    return P.distinctive_entities(M.site_entity_counts(_mentions(spark, data_dir)))
+
+
+def mention_contexts_query(spark, data_dir):
+    return P.mention_contexts(_tokens(spark, data_dir), read_table(spark, data_dir, "entity_watchlist"))
+
+
+def entity_spelling_variants_query(spark, data_dir):
+    return P.spelling_variants(_mentions(spark, data_dir))
+
+
+def pages_to_tag_query(spark, data_dir):
+    return W.untagged_pages(read_table(spark, data_dir, "warc_records"), _tokens(spark, data_dir))
+
+
 # -- outputs, checkpoints, incremental merge -----------------------------------
 
 def write_counts_text_query(spark, data_dir):

@@ -223,3 +223,52 @@ FROM f LEFT JOIN r ON r.file_path = f.path GROUP BY f.path"""
 
 CRAWL_FILES = """SELECT regexp_extract(path, '^/data/crawls/([^/]+)/CC[^/]*$', 1) AS crawl, path, size_bytes
 FROM archive_files WHERE regexp_matches(path, '^/data/crawls/[^/]+/CC[^/]*$')"""
+
+_ONCE = """once AS (
+  SELECT * FROM tagged_tokens
+  QUALIFY row_number() OVER (PARTITION BY page_url, fetched_at, sent, pos ORDER BY tag NULLS LAST, word) = 1)"""
+
+FULL_NAME_COUNTS = f"""WITH {_ONCE},
+r AS (SELECT *, pos - row_number() OVER (PARTITION BY page_url, fetched_at, sent, tag ORDER BY pos) AS run
+      FROM once WHERE tag IS NOT NULL AND tag <> 'O'),
+names AS (SELECT page_url, fetched_at, tag, string_agg(word, ' ' ORDER BY pos) AS name
+          FROM r GROUP BY page_url, fetched_at, sent, tag, run)
+SELECT {SITE_OF('page_url')} AS site, name, tag AS entity_type, count(*) AS n,
+       count(DISTINCT (page_url, fetched_at)) AS pages
+FROM names GROUP BY ALL"""
+
+TRENDING_ENTITIES = """WITH c AS (
+  SELECT CAST(date_trunc('week', fetched_at) AS DATE) AS week, tag AS entity_type, word, count(*) AS n
+  FROM tagged_tokens WHERE tag IS NOT NULL AND tag <> 'O' GROUP BY ALL),
+g AS (
+  SELECT week, entity_type, word, n,
+         (SELECT coalesce(sum(b.n), 0) FROM c b WHERE b.week < c.week AND b.entity_type = c.entity_type AND b.word = c.word) AS n_before,
+         (SELECT sum(b.n) FROM c b WHERE b.week = c.week AND b.entity_type = c.entity_type) AS total,
+         (SELECT sum(b.n) FROM c b WHERE b.week < c.week AND b.entity_type = c.entity_type) AS total_before
+  FROM c WHERE week > (SELECT min(week) FROM c)),
+s AS (SELECT *, round(n / total - coalesce(n_before / total_before, 0), 9) AS gain FROM g)
+SELECT week, entity_type, row_number() OVER (PARTITION BY week, entity_type ORDER BY gain DESC, word) AS place,
+       word, n, CAST(n_before AS BIGINT) AS n_before, gain
+FROM s WHERE gain > 0 QUALIFY place <= 10"""
+
+DISTINCTIVE_SITE_ENTITIES = f"""{_COUNTS},
+e AS (SELECT *, CAST(sum(n) OVER (PARTITION BY site) AS DOUBLE) * sum(n) OVER (PARTITION BY word, entity_type) / sum(n) OVER () AS expected
+      FROM c WHERE site IS NOT NULL),
+s AS (SELECT *, round(n * ln(n / expected), 6) AS score FROM e)
+SELECT site, row_number() OVER (PARTITION BY site ORDER BY score DESC, word, entity_type) AS place,
+       word, entity_type, n, expected, score
+FROM s WHERE score > 0 QUALIFY place <= 10"""
+
+MENTION_CONTEXTS = f"""WITH {_ONCE},
+s AS (SELECT page_url, fetched_at, sent, string_agg(word, ' ' ORDER BY pos) AS sentence FROM once GROUP BY ALL),
+w AS (SELECT DISTINCT word, entity_type FROM entity_watchlist WHERE entity_type <> 'O')
+SELECT w.word, w.entity_type, page_url, fetched_at, sent, count(*) AS mentions, any_value(sentence) AS sentence
+FROM once JOIN w ON once.word = w.word AND once.tag = w.entity_type JOIN s USING (page_url, fetched_at, sent)
+GROUP BY w.word, w.entity_type, page_url, fetched_at, sent"""
+
+ENTITY_SPELLING_VARIANTS = """WITH c AS (
+  SELECT nfc_normalize(lower(word)) AS entity, tag AS entity_type, word, count(*) AS n
+  FROM tagged_tokens WHERE tag IS NOT NULL AND tag <> 'O' GROUP BY ALL)
+SELECT entity, entity_type, word, n,
+       first_value(word) OVER (PARTITION BY entity, entity_type ORDER BY n DESC, word) AS preferred
+FROM c QUALIFY count(*) OVER (PARTITION BY entity, entity_type) > 1"""

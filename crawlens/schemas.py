@@ -57,6 +57,11 @@ DOCUMENTS = T.StructType([
     T.StructField("source", T.StringType()),
 ])
 
+ENTITY_WATCHLIST = T.StructType([
+    T.StructField("word", T.StringType()),
+    T.StructField("entity_type", T.StringType()),
+])
+
 MENTIONS = T.StructType([
     T.StructField("site", T.StringType()),
     T.StructField("word", T.StringType()),
@@ -71,6 +76,7 @@ TABLES = {
     "word_clusters": WORD_CLUSTERS,
     "pages": PAGES,
     "documents": DOCUMENTS,
+    "entity_watchlist": ENTITY_WATCHLIST,
 }
 
 # The seven entity classes of the tagger, and the label for "no entity".

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["archive_files", "warc_records", "tagged_tokens", "gazetteer", "word_clusters",
-          "pages", "documents"]
+          "pages", "documents", "entity_watchlist"]
 
 
 def duck(data_dir: str, sql: str):
