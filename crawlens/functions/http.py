@@ -10,6 +10,7 @@ framing decisions (chunked or not, declared length) as columns.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -191,6 +192,13 @@ def payload_stats(content: pd.Series, chunked: pd.Series, length: pd.Series) ->
     return pd.DataFrame({"payload_length": lengths, "payload_sha1": digests})
 
 
+@F.pandas_udf(T.StringType())
+def payload_digest(content: pd.Series, chunked: pd.Series, length: pd.Series) -> pd.Series:
+    """SHA-1 of the de-framed payload as archives record it: ``sha1:`` and base 32."""
+    return pd.Series(["sha1:" + base64.b32encode(hashlib.sha1(payload_of(bytes(m), bool(c), n)).digest()).decode("ascii")
+                      for m, c, n in zip(content, chunked, length)], dtype=object)
+
+
 @F.pandas_udf(T.BinaryType())
 def payload_bytes(content: pd.Series, chunked: pd.Series, length: pd.Series) -> pd.Series:
     """The de-framed payload itself (Content-Encoding is not undone)."""

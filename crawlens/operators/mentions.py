@@ -81,10 +81,14 @@ def entity_site_reach(mentions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("mentions"))
 
 
-def approx_entity_site_reach(mentions: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per entity: HyperLogLog++ estimate of its distinct non-null sites."""
+def approx_entity_site_reach(mentions: DataFrame, log_size: int = 12) -> DataFrame:
+    """Per entity: HyperLogLog estimate of its distinct non-null sites.
+
+    A sketch starts with a few bytes and grows to 2^``log_size`` slots, as most
+    entities are on few sites.
+    """
     return mentions.groupBy(*ENTITY).agg(
-        F.approx_count_distinct("site", rsd).cast("double").alias("sites_estimate"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("site", log_size)), F.lit(0)).cast("double").alias("sites_estimate"))
 
 
 def top_entities_per_site(counts: DataFrame, k: int = 10) -> DataFrame:

@@ -7,13 +7,16 @@ count is an explicit rating.  Ids are dense, collision-free ints assigned by
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from crawlens.operators.mentions import ENTITY, KEY
 from crawlens.operators.numbering import dense_ids
-from crawlens.session import ensure_checkpoint_dir
+from crawlens.session import ensure_checkpoint_dir, ensure_python_package
 
 RANK = 10
 ITERATIONS = 20
@@ -113,6 +116,39 @@ def holdout_split(rated: DataFrame, share: float = 0.2, seed: int = SEED) -> Dat
     return rated.withColumn("is_test", bucket < F.lit(int(round(share * 10000))))
 
 
+@F.pandas_udf(ArrayType(DoubleType()))
+def _solve(products: pd.Series, targets: pd.Series, weight: pd.Series) -> pd.Series:
+    """Least-squares vector of each row from its upper triangle of products."""
+    out = []
+    for upper, target, w in zip(products, targets, weight):
+        gram = np.zeros((len(target), len(target)))
+        gram[np.triu_indices(len(target))] = upper
+        gram += np.triu(gram, 1).T + w * np.eye(len(target))
+        out.append(np.linalg.solve(gram, target))
+    return pd.Series(out, dtype=object)
+
+
+def score_new_sites(model: ALSModel, entities: DataFrame, counts: DataFrame, reg: float = REG) -> DataFrame:
+    """Predictions for sites outside the model, whose entity vectors stay as they are.
+
+    ``entities`` is the model's dictionary; ``counts`` holds the new sites'
+    counts, of which those of unknown entities are left out.  A site's vector
+    solves the same regularized least squares as in the fit.  Its products are
+    summed before the shuffle, so a very large site is no heavier than others.
+    """
+    ensure_python_package(counts.sparkSession)
+    vectors = (model.itemFactors.withColumnRenamed("id", "entity_id").join(entities, "entity_id")
+               .select(*ENTITY, F.col("features").cast("array<double>").alias("v")))
+    pairs = counts.join(vectors, ENTITY)
+    v = [F.get("v", F.lit(i)) for i in range(model.rank)]
+    sites = (pairs.groupBy("site").agg(
+        F.array(*[F.sum(v[i] * v[j]) for i in range(model.rank) for j in range(i, model.rank)]).alias("products"),
+        F.array(*[F.sum(x * F.col("n")) for x in v]).alias("targets"), (F.count(F.lit(1)) * F.lit(reg)).alias("weight"))
+        .select("site", _solve("products", "targets", "weight").alias("u")))
+    product = F.aggregate(F.zip_with("u", "v", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    return pairs.join(sites, "site").select(*KEY, "n", product.alias("prediction"))
+
+
 def save_model(model: ALSModel, sites: DataFrame, entities: DataFrame, path: str) -> None:
     """Saves the factors and, beside them, both dictionaries as Parquet."""
     model.write().overwrite().save(f"{path}/model")

@@ -17,6 +17,7 @@ from crawlens.functions import http as H
 from crawlens.functions.urls import url_host
 from crawlens.operators.partitioning import rebalance
 from crawlens.session import ensure_python_package
+from crawlens.sources.warc import crawl_folders, select_archives
 
 RECORD = ["file_path", "record_offset"]
 WARC_TYPES = ["warcinfo", "response", "resource", "request", "metadata", "revisit",
@@ -106,12 +107,15 @@ def late_records(records: DataFrame, windows: dict[str, dt.datetime], days: int,
 def header_profile(records: DataFrame) -> DataFrame:
     """Per (warc_type, header name): records holding it, entries, empty values."""
     recs = distinct_records(records.select(*RECORD, "warc_type", "warc_headers"))
-    entries = recs.select(*RECORD, "warc_type", F.explode("warc_headers").alias("h"))
-    empty = F.col("h.value").isNull() | (F.regexp_replace(F.col("h.value"), r"\s", "") == "")
-    return (entries.groupBy("warc_type", F.col("h.name").alias("name")).agg(
-        F.count_distinct(*RECORD).alias("records"),
-        F.count(F.lit(1)).alias("occurrences"),
-        F.sum(F.when(empty, 1).otherwise(0)).cast("bigint").alias("empty_values")))
+    # One entry for each name of a record, so that records are counted without a distinct count.
+    names = F.array_distinct(F.transform("warc_headers", lambda h: h["name"]))
+    empty = lambda h: h["value"].isNull() | (F.regexp_replace(h["value"], r"\s", "") == "")
+
+    def entry(name: Column) -> Column:
+        same = F.filter("warc_headers", lambda h: h["name"].eqNullSafe(name))
+        return F.struct(name.alias("name"), F.size(same).alias("entries"), F.size(F.filter(same, empty)).alias("empty"))
+    return (recs.select("warc_type", F.inline(F.transform(names, entry))).groupBy("warc_type", "name").agg(
+        F.count(F.lit(1)).alias("records"), F.sum("entries").alias("occurrences"), F.sum("empty").alias("empty_values")))
 
 
 def url_sites(records: DataFrame) -> DataFrame:
@@ -263,31 +267,85 @@ def parse_requests(records: DataFrame) -> DataFrame:
     return distinct_records(out)
 
 
-def html_pages(records: DataFrame, observation: Observation | None = None) -> DataFrame:
+def html_pages(records: DataFrame, observation: Observation | None = None, copies: bool = True,
+               partitions: int | None = None) -> DataFrame:
     """Responses carrying HTML, payload inflated and decoded to text.
 
     Kept when the first Content-Type starts with ``text/html`` (exactly);
     the status is not checked.  With ``observation``, the numbers of
     responses kept and dropped as not HTML are recorded when the result is
     first computed.
+
+    Copies of a record are dropped before decoding, in the one shuffle that
+    also spreads the pages over tasks; only HTML messages travel in it.  Records
+    read straight from archives have no copies: with ``copies=False`` they are
+    only spread, over ``partitions`` tasks if given.
     """
     ensure_python_package(records.sparkSession)
-    heads = _heads(rebalance(of_type(records)), RECORD + ["target_uri", "content"]).where(F.col("status").isNotNull())
-    ct = H.first_header(F.col("http_headers"), "Content-Type")
+    heads = _heads(of_type(records), RECORD + ["target_uri", "content"]).where(F.col("status").isNotNull())
+    headers = F.col("http_headers")
+    ct = H.first_header(headers, "Content-Type")
     is_html = F.coalesce(ct.startswith("text/html"), F.lit(False))
-    flagged = heads.withColumn("_html", is_html).withColumn("_ct", ct)
+    chunked, length = _framing(headers)
+    flagged = heads.select(
+        *RECORD, "target_uri", "status", is_html.alias("_html"), F.when(is_html, F.col("content")).alias("_message"),
+        chunked.alias("_chunked"), length.alias("_length"),
+        H.first_header(headers, "Content-Encoding").alias("_encoding"), H.charset_param(ct).alias("_charset"))
+    flagged = distinct_records(flagged) if copies else rebalance(flagged, partitions)
     if observation is not None:
         flagged = flagged.observe(observation,
                                   F.sum(F.when(F.col("_html"), 1).otherwise(0)).alias("html"),
                                   F.sum(F.when(~F.col("_html"), 1).otherwise(0)).alias("not_html"))
+    decoded = H.decode_payload("_message", "_chunked", "_length", "_encoding", "_charset")
+    return (flagged.where("_html")
+            .select(*RECORD, F.col("target_uri").alias("url"), "status", decoded.alias("_d"))
+            .select(*RECORD, "url", "status", F.col("_d.charset").alias("charset"), F.col("_d.html").alias("html")))
+
+
+def damaged_payloads(records: DataFrame) -> DataFrame:
+    """Responses whose payload cannot be confirmed by the SHA-1 that the archive recorded.
+
+    ``problem`` is ``no_digest``, ``unknown_digest`` (not SHA-1 in base 32),
+    ``bad_http`` or ``mismatch``; for a mismatch, ``actual`` is the digest of
+    the payload as captured, de-chunked but not inflated.
+    """
+    ensure_python_package(records.sparkSession)
+    heads = _heads(of_type(records), RECORD + ["content", "warc_headers"])
     chunked, length = _framing(F.col("http_headers"))
-    enc = H.first_header(F.col("http_headers"), "Content-Encoding")
-    decoded = H.decode_payload(F.col("content"), chunked, length, enc, H.charset_param(F.col("_ct")))
-    pages = (flagged.where("_html")
-             .select(*RECORD, F.col("target_uri").alias("url"), "status", decoded.alias("_d"))
-             .select(*RECORD, "url", "status", F.col("_d.charset").alias("charset"),
-                     F.col("_d.html").alias("html")))
-    return distinct_records(pages)
+    declared = H.first_header(F.col("warc_headers"), "WARC-Payload-Digest")
+    known = declared.rlike(r"(?i)^sha1:[a-z2-7]{32}\z")
+    early = (F.when(declared.isNull(), "no_digest").when(~known, "unknown_digest")
+             .when(F.col("status").isNull(), "bad_http"))
+    checked = heads.select(*RECORD, declared.alias("declared"), early.alias("_early"),
+                           H.payload_digest("content", chunked, length).alias("_actual"))
+    differs = F.col("_early").isNull() & (F.upper("declared") != F.upper("_actual"))
+    return distinct_records(
+        checked.where(F.col("_early").isNotNull() | differs)
+        .select(*RECORD, "declared", F.coalesce("_early", F.lit("mismatch")).alias("problem"),
+                F.when(differs, F.col("_actual")).alias("actual")))
+
+
+INTAKE = ["no_type", "other_type", "no_uri", "bad_http", "not_html", "pages"]
+
+
+def intake_report(listing: DataFrame, records: DataFrame, root: str, prefix: str = "CC") -> DataFrame:
+    """Per crawl folder: archives read, those without records, and what became of each record.
+
+    Every distinct record counts once, in the first of the ``INTAKE`` columns
+    that fits it, so these columns add up to ``records``.
+    """
+    heads = _heads(records, RECORD + ["warc_type", "target_uri"])
+    is_html = F.coalesce(H.first_header(F.col("http_headers"), "Content-Type").startswith("text/html"), F.lit(False))
+    fate = (F.when(F.col("warc_type").isNull(), "no_type").when(F.col("warc_type") != "response", "other_type")
+            .when(F.col("target_uri").isNull(), "no_uri").when(F.col("status").isNull(), "bad_http")
+            .when(~is_html, "not_html").otherwise("pages"))
+    per_archive = (distinct_records(heads.select(*RECORD, fate.alias("fate"))).groupBy(F.col("file_path").alias("path"))
+                   .agg(F.count(F.lit(1)).alias("records"), *[_flag_count(F.col("fate") == c).alias(c) for c in INTAKE]))
+    archives = select_archives(listing, root, prefix).select("crawl", "path").distinct()
+    per_crawl = archives.join(per_archive, "path", "left").groupBy("crawl").agg(
+        F.count(F.lit(1)).alias("archives"), _flag_count(F.col("records").isNull()).alias("empty_archives"),
+        *[F.sum(c).alias(c) for c in ["records", *INTAKE]])
+    return crawl_folders(listing, root).join(per_crawl, "crawl", "left").na.fill(0)
 
 
 def untagged_pages(records: DataFrame, tokens: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def model_inputs(mentions: DataFrame):
 
 def recommend_job(spark: SparkSession, mentions: DataFrame, out_prefix: str | None,
                   ts: int | None = None, **als_params) -> RecommendResult:
-    """Fit ALS to the counts, report training MSE, write predictions<ts>."""
+    """Fit ALS to the counts; write predictions<ts> and training-error<ts> (``mse,pairs``)."""
     ts = ts if ts is not None else epoch_seconds()
     _, _, _, rated = model_inputs(mentions)
     rated = durable(rated)
@@ -88,4 +88,6 @@ def recommend_job(spark: SparkSession, mentions: DataFrame, out_prefix: str | No
         ranked = number_rows(scored, [F.col("prediction").asc(), F.col("site"), F.col("word"),
                                       F.col("entity_type")], "rank")
         write_lines(ranked, prediction_line(), path)
+        error = spark.createDataFrame([(f"{stats.mse},{stats.pairs}",)], "line string")
+        error.coalesce(1).write.mode("error").text(f"{out_prefix.rstrip('/')}/training-error{ts}")
     return RecommendResult(scored, stats.mse, stats.pairs, path)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crawlens.functions.urls import url_host
@@ -71,9 +71,9 @@ def article_mentions(arts: DataFrame, gazetteer: DataFrame | None, tagger_path:
             .select(url_host("url").alias("site"), "word", F.col("predicted").alias("entity_type")))
 
 
-def pages_from_records(records: DataFrame) -> DataFrame:
-    """Decoded HTML pages of WARC response records, keyed ``file#offset``."""
-    pages = W.html_pages(records)
+def pages_from_records(records: DataFrame, **options) -> DataFrame:
+    """Decoded HTML pages of WARC response records, keyed ``file#offset``; ``options`` as for ``html_pages``."""
+    pages = W.html_pages(records, **options)
     return pages.select(F.concat_ws("#", "file_path", F.col("record_offset").cast("string")).alias("page_id"),
                         "url", "html")
 
@@ -116,15 +116,37 @@ def crawl_job(spark: SparkSession, crawl_dirs: list[str], gazetteer: DataFrame |
               checkpoint: str, prefix: str = "CC", partitions: int | None = None,
               ts: int | None = None, tagger_path: str | None = None,
               clusters: DataFrame | None = None) -> JobResult:
-    """The whole job from crawl folders of WARC archives; ``partitions`` tasks share the pages of each archive."""
+    """The whole job from crawl folders of WARC archives; ``partitions`` tasks share the pages of each archive.
+
+    Input that gave no mentions is counted, by crawl folder and reason, in
+    ``rejected<ts>`` (``folder,reason,n``), written by the run that extracts.
+    """
+    ts = ts if ts is not None else epoch_seconds()
+    seen = []
+
     def extract():
         per_crawl = []
         for folder in crawl_dirs:
-            records = archive_records(spark, [folder], prefix).where(F.col("error").isNull())
-            tasks = partitions and partitions * max(1, list_archives(spark, folder, prefix).count())
-            arts = articles(pages_from_records(records), tasks)
+            archives = list_archives(spark, folder, prefix).count()
+            scanned, decoded, kept = (Observation(f"{part} {len(seen)}") for part in ("records", "pages", "articles"))
+            seen.append((folder, archives, [scanned, decoded, kept]))
+            records = (archive_records(spark, [folder], prefix)
+                       .observe(scanned, F.count("error").alias("damaged")).where(F.col("error").isNull()))
+            pages = pages_from_records(records, observation=decoded, copies=False,
+                                       partitions=partitions and partitions * max(1, archives))
+            arts = articles(pages, observation=kept)
             per_crawl.append(article_mentions(arts, gazetteer, tagger_path, clusters))
         return union_mentions(*per_crawl)
     if not crawl_dirs:
         raise ValueError("no crawl folders given")
-    return run_from_mentions(spark, extract, out_prefix, checkpoint, ts)
+    result = run_from_mentions(spark, extract, out_prefix, checkpoint, ts)
+    rejected = []
+    for folder, archives, parts in seen:
+        counts = {name: n for part in parts for name, n in part.get.items()} if archives else {}
+        reasons = {"no archives": int(not archives), "damaged record": counts.get("damaged"),
+                   "not HTML": counts.get("not_html"), "no text": counts.get("dropped")}
+        rejected += [(f"{folder},{reason},{n or 0}",) for reason, n in reasons.items()]
+    if rejected:
+        lines = spark.createDataFrame(rejected, "line string").coalesce(1)
+        lines.write.mode("error").text(f"{out_prefix.rstrip('/')}/rejected{ts}")
+    return result

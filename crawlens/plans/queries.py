@@ -282,6 +282,19 @@ def als_reg_sweep_query(spark, data_dir, ranks=(5, 10), regs=(0.01, 0.1, 1.0)):
     return spark.createDataFrame(rows, "rank int, reg double, train_mse double, test_rmse double")
 
 
+def score_new_sites_query(spark, data_dir):
+    """Predicted counts of sites that only the newer crawl has, by the older crawl's model."""
+    counts = durable(M.site_entity_counts(_mentions(spark, data_dir, ["crawl"]), by=["crawl"])
+                     .where(F.col("site").isNotNull()))
+    known = counts.where(F.col("crawl") == OLD_CRAWL).drop("crawl")
+    sites, entities = R.site_index(known), durable(R.entity_index(known))
+    new = counts.where(F.col("crawl") == NEW_CRAWL).drop("crawl").join(sites, "site", "left_anti")
+    model = R.fit(durable(R.ratings(known, sites, entities)))
+    if model is None:
+        return new.withColumn("prediction", F.lit(None).cast("double")).where("false").select(*M.KEY, "n", "prediction")
+    return R.score_new_sites(model, entities, new)
+
+
 # -- WARC records and HTTP -----------------------------------------------------
 
 CRAWL_ROOT = "/data/crawls"
@@ -346,6 +359,14 @@ def archive_ingest_report_query(spark, data_dir):
     return W.ingest_report(_records(spark, data_dir))
 
 
+def crawl_intake_report_query(spark, data_dir):
+    return W.intake_report(read_table(spark, data_dir, "archive_files"), _records(spark, data_dir), CRAWL_ROOT)
+
+
+def payload_digest_check_query(spark, data_dir):
+    return W.damaged_payloads(_records(spark, data_dir))
+
+
 def parse_http_responses_query(spark, data_dir):
     return W.parse_responses(_records(spark, data_dir))
 
