@@ -5,8 +5,9 @@
 ``CRAWL_DIR``, ``TAGGER`` and ``CHECKPOINT_DIR`` are relative to ``PREFIX``
 unless absolute.  ``TAGGER`` is either a gazetteer (Parquet with ``phrase``
 and ``entity_type``) or a folder of learned tagger weights.  Outputs go
-directly under ``PREFIX``: ``count-per-site<ts>`` and ``predictions<ts>``
-with one shared epoch-seconds suffix.  The training MSE is printed.  Extracted
+directly under ``PREFIX``: ``count-per-site<ts>``, ``predictions<ts>``,
+``training-error<ts>`` and ``rejected<ts>`` (input that gave no mentions, by
+reason), with one shared epoch-seconds suffix.  The training MSE is also printed.  Extracted
 mentions are kept under ``CHECKPOINT_DIR``, and a run over the same crawl folder
 with the same tagger starts from them.  Any
 error ends the run with a non-zero exit status.

@@ -3,7 +3,7 @@
 A record is identified by ``(file_path, record_offset)``; a record delivered
 more than once appears as identical rows.  Operators derive their narrow
 columns from ``content`` first (pipelined with the scan) and only then
-de-duplicate, so the record bodies are never shuffled for de-duplication.
+de-duplicate; only operators that return payloads shuffle message bodies.
 """
 
 from __future__ import annotations

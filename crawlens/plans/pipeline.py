@@ -113,7 +113,7 @@ def pages_job(spark: SparkSession, pages: DataFrame, gazetteer: DataFrame | None
 
 
 def crawl_job(spark: SparkSession, crawl_dirs: list[str], gazetteer: DataFrame | None, out_prefix: str,
-              checkpoint: str, prefix: str = "CC", partitions: int | None = None,
+              checkpoint: str, prefix: str = "CC", partitions: int = 8,
               ts: int | None = None, tagger_path: str | None = None,
               clusters: DataFrame | None = None) -> JobResult:
     """The whole job from crawl folders of WARC archives; ``partitions`` tasks share the pages of each archive.
@@ -133,7 +133,7 @@ def crawl_job(spark: SparkSession, crawl_dirs: list[str], gazetteer: DataFrame |
             records = (archive_records(spark, [folder], prefix)
                        .observe(scanned, F.count("error").alias("damaged")).where(F.col("error").isNull()))
             pages = pages_from_records(records, observation=decoded, copies=False,
-                                       partitions=partitions and partitions * max(1, archives))
+                                       partitions=partitions * max(1, archives))
             arts = articles(pages, observation=kept)
             per_crawl.append(article_mentions(arts, gazetteer, tagger_path, clusters))
         return union_mentions(*per_crawl)
