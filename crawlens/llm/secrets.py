@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]+"
-# A weak candidate mixes upper case, lower case and digits.
-OPAQUE = r"(?<![A-Za-z0-9+/_-])(?=[^0-9]{0,100}[0-9])(?=[^A-Z]{0,100}[A-Z])(?=[^a-z]{0,100}[a-z])[A-Za-z0-9+/_-]{20,}"
+# A weak candidate mixes upper case, lower case and digits among its own characters.
+OPAQUE = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])"
+          r"[A-Za-z0-9+/_-]{20,}")
 ENDPOINT = r"(?:https?|postgres|mysql|redis|amqp|mongodb|s3)://[^\s\"'<>]+|\b[a-z0-9-]+(?:\.[a-z0-9-]+)+:[0-9]{2,5}\b"
 KINDS = ["assign", "access", "hex", "linked"]
 SCOPE = 200  # characters on either side of a weak candidate
