@@ -2,13 +2,14 @@
 
 Documents fall into cells of source, language and topic.  The share of each
 cell to keep starts equal and is raked in turn to the target weights of each
-column, never above the whole cell, until all three fit; every document is then
-kept with its cell's share as probability.
+column, never above the whole cell, until all three fit; if the cells are too
+small for that, fewer tokens are taken in all.  Every document is then kept with
+its cell's share as probability.
 """
 
 from __future__ import annotations
 
-import itertools
+import warnings
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 OTHER = "other"
 ROUNDS = 500
 DRAWS = 1 << 53
+# A target counts as met within this part of it; totals are tried down to LEAST of the largest possible.
+NEAR, LEAST = 0.002, 1e-3
 
 
 def tokens(text: Column) -> Column:
@@ -32,51 +35,100 @@ def topic(text: Column, terms: dict[str, str]) -> Column:
     return found
 
 
-def _named(column: Column, weights: dict[str, float]) -> Column:
-    """Values without a weight of their own count as ``other``."""
-    return F.when(column.isin(list(weights)), column).otherwise(OTHER)
+def weigh(sizes: dict[str, float], weights: dict[str, float]) -> dict[str, float]:
+    """The wanted part of the mix for each value found, given the tokens of each.
 
-
-def rake(sizes: np.ndarray, targets: list[np.ndarray], share: float) -> np.ndarray:
-    """The share of each cell to keep, given cell sizes (one axis for each target list).
-
-    Together the cells give ``share`` of all tokens, in the proportions of
-    ``targets`` as far as the sizes allow.  A target without tokens is left out.
+    Values without a weight of their own share that of ``other``, or keep their
+    natural part if it has none.  Each counts by its size, a large one by no
+    more than their average, so that none outweighs the others.
     """
+    named = {v: w for v, w in weights.items() if v != OTHER and sizes.get(v)}
+    free = {v: n for v, n in sizes.items() if n and v not in named and (v == OTHER or v not in weights)}
+    average = sum(free.values()) / max(1, len(free))
+    capped = {v: min(n, average) for v, n in free.items()}
+    total = sum(named.values())
+    part = sum(free.values()) / max(1, sum(sizes.values()))
+    if OTHER in weights:
+        part = weights[OTHER] / max(1e-300, weights[OTHER] + total) if free else 0.0
+    elif not total:
+        part = 1.0
+    return ({v: 0.0 for v in sizes} | {v: (1 - part) * w / total for v, w in named.items() if total}
+            | {v: part * n / sum(capped.values()) for v, n in capped.items()})
+
+
+def _fit(sizes: np.ndarray, targets: list[np.ndarray], share: float) -> tuple[np.ndarray, float]:
+    """Shares of the cells for one total, and how far the worst target is missed (0.01 is one part in a hundred)."""
     keep = np.full(sizes.shape, share)
     goal = sizes.sum() * share
+    axes = [tuple(i for i in range(sizes.ndim) if i != axis) for axis in range(len(targets))]
     for _ in range(ROUNDS):
         before = keep
-        for axis, target in enumerate(targets):
-            others = tuple(i for i in range(sizes.ndim) if i != axis)
-            wanted = np.where(sizes.sum(others) > 0, target, 0)
+        for others, target in zip(axes, targets):
             now = (keep * sizes).sum(others)
-            factor = np.divide(goal * wanted, max(wanted.sum(), 1e-300) * now, out=np.ones(len(now)), where=now > 0)
+            factor = np.divide(goal * target, now, out=np.ones(len(now)), where=now > 0)
             keep = np.minimum(1, keep * np.expand_dims(factor, others))
-        if np.abs(keep - before).max() < 1e-9:
+        if np.abs(keep - before).max(initial=0) < 1e-9 * share:
             break
-    return keep
+    missed = [np.abs((keep * sizes).sum(others) - goal * t)[t > 0] / (goal * t[t > 0]) for others, t in zip(axes, targets)]
+    return keep, max((m.max(initial=0) for m in missed), default=0.0)
+
+
+def rake(sizes: np.ndarray, targets: list[np.ndarray], share: float) -> np.ndarray:
+    """The share of each cell to keep, given cell sizes (one axis for each target list).
+
+    Together the cells give ``share`` of all tokens in the proportions of
+    ``targets``, or the largest part of that for which the sizes suffice.  A
+    target without tokens is left out.  Warns if no total meets all targets.
+    """
+    if not sizes.sum():
+        return np.full(sizes.shape, share)
+    supply = [sizes.sum(tuple(i for i in range(sizes.ndim) if i != axis)) for axis in range(len(targets))]
+    targets = [np.where(s > 0, t, 0) for s, t in zip(supply, targets)]
+    targets = [t / max(t.sum(), 1e-300) for t in targets]
+    most = min([share, *(float((s[t > 0] / t[t > 0]).min(initial=np.inf) / sizes.sum()) for s, t in zip(supply, targets))])
+    best, missed = _fit(sizes, targets, most)
+    if missed <= NEAR:
+        return best
+    low, high = most * LEAST, most
+    best, missed = _fit(sizes, targets, low)
+    if missed > NEAR:  # some values occur only together, so no total helps
+        best, missed = _fit(sizes, targets, most)
+        warnings.warn(f"the mix misses a target by {missed:.1%} of it: the values occur together too rarely")
+        return best
+    while high > 1.005 * low:
+        middle = (low * high) ** 0.5
+        keep, missed = _fit(sizes, targets, middle)
+        if missed <= NEAR:
+            low, best = middle, keep
+        else:
+            high = middle
+    return best
 
 
 def mix(docs: DataFrame, targets: dict[str, dict[str, float]], share: float, size: Column,
         key: list[str], name: str = "probability") -> DataFrame:
     """``docs`` with each document's probability and ``selected``, drawn by a hash of ``key``.
 
-    ``targets`` has relative weights by value for each column, ``other`` being
-    all values it does not name (nulls too; weight 0 unless given).  The cells that
-    come to the driver are at most the product of the weights' numbers.  Equal
-    keys are selected together.  ``size`` gives a document's tokens.
+    ``targets`` has relative weights by value for each column; values it does not
+    name, nulls among them, are weighed by ``weigh``.  The total falls below
+    ``share`` where that is needed to meet all weights.  One row for each source,
+    language and topic that occur together comes to the driver.  Equal keys are
+    selected together.  ``size`` gives a document's tokens.
     """
-    targets = {column: {OTHER: 0.0} | weights for column, weights in targets.items()}
-    cell = {f"_cell{i}": _named(docs[column], weights) for i, (column, weights) in enumerate(targets.items())}
+    cell = {f"_cell{i}": F.coalesce(docs[column], F.lit(OTHER)) for i, column in enumerate(targets)}
     found = docs.groupBy(*[c.alias(k) for k, c in cell.items()]).agg(F.sum(size).alias("size")).collect()
-    places = [{value: i for i, value in enumerate(weights)} for weights in targets.values()]
+    places = [{value: at for at, value in enumerate(sorted({row[i] for row in found}))} for i in range(len(targets))]
     sizes = np.zeros([len(p) for p in places])
-    for row in found:
-        sizes[tuple(p[row[i]] for i, p in enumerate(places))] = row["size"] or 0
-    keep = rake(sizes, [np.array(list(w.values()), float) for w in targets.values()], share)
+    at = [tuple(p[row[i]] for i, p in enumerate(places)) for row in found]
+    for place, row in zip(at, found):
+        sizes[place] = row["size"] or 0
+    wanted = []
+    for axis, (place, weights) in enumerate(zip(places, targets.values())):
+        parts = weigh(dict(zip(place, sizes.sum(tuple(i for i in range(sizes.ndim) if i != axis)))), weights)
+        wanted.append(np.array([parts[value] for value in place]))
+    keep = rake(sizes, wanted, share)
     chances = docs.sparkSession.createDataFrame(
-        [(*values, float(keep[tuple(p[v] for p, v in zip(places, values))])) for values in itertools.product(*places)],
+        [(*row[:len(places)], float(keep[place])) for place, row in zip(at, found)],
         ", ".join(f"{k} string" for k in cell) + f", {name} double")
     draw = F.shiftrightunsigned(F.xxhash64(*key, F.lit("mix")), 11) / F.lit(float(DRAWS))
     return (docs.drop(name, "selected").withColumns(cell).join(F.broadcast(chances), list(cell))

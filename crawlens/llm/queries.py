@@ -15,7 +15,7 @@ from crawlens.llm import context_tree, mixing, perplexity, pieces, secrets, shar
 from crawlens.session import durable
 from crawlens.sources.tables import read_table
 
-# Wanted shares of the training mix.  Sources not named share the rest.
+# Wanted shares of the training mix.  Sources not named share the rest evenly; languages not named keep their natural part.
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
 SOURCE_WEIGHTS = {"src0": 0.25, mixing.OTHER: 0.75}
 TOPIC_WEIGHTS = {"notice": 0.02, "table": 0.08, mixing.OTHER: 0.9}
