@@ -1,14 +1,16 @@
 """Quality rules: simple text measures, and perplexity bands for each language.
 
 A byte n-gram model of words with modified Kneser-Ney smoothing is counted over
-the whole corpus by Spark.  It is kept as sorted arrays of packed n-grams that
-tasks search in bulk.  Texts whose perplexity lies far above or far below what
+the whole corpus by Spark, with every n-gram that occurs.  It stays partitioned:
+each block of texts asks once for each n-gram in its distinct words, and the
+questions go to the partition that holds what their answer needs.  Texts whose perplexity lies far above or far below what
 is usual in their language are rejected: symbol soup, shouting and broken
 encodings above, endless repetition below.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 
@@ -22,12 +24,11 @@ from crawlens.llm.words import byte_grams, chunks, coded_words, gram_counts, sum
 from crawlens.session import durable, ensure_python_package
 
 ORDER = 5
-# An n-gram is in the model if it makes up this share of its order's counts,
-# which bounds the model at 2^18 n-grams of each order, whatever the corpus.
-RAREST = 2.0 ** -18
 # A band reaches this many interquartile ranges beyond the quartiles of the
-# bits per byte in a language, and at least so many bits.
-REACH, LEAST_REACH = 3.0, 0.75
+# bits per byte in a language.
+REACH = 3.0
+# Text of a block, whose documents ask for their n-grams together.
+BLOCK_BYTES = 16 << 20
 SYMBOLS = r"[^#*$%&|<>]+"
 MEASURES = {"n_words": "bigint", "word_chars": "bigint", "n_symbols": "bigint", "n_dup_lines": "bigint",
             "n_repeat_words": "bigint", "bits": "double"}
@@ -69,8 +70,8 @@ class KneserNey:
         return found
 
 
-def fit(docs: DataFrame, text: str = "text") -> KneserNey:
-    """Count the model over all of ``docs``."""
+def fit(docs: DataFrame, text: str = "text") -> DataFrame:
+    """(order, gram, share): the model counted over all of ``docs``, as ``KneserNey`` takes it."""
     top = gram_counts(docs, text, ORDER).select(F.lit(ORDER).alias("order"), "gram", "n")
     orders = [durable(top)]
     for n in range(ORDER - 1, 0, -1):
@@ -83,19 +84,45 @@ def fit(docs: DataFrame, text: str = "text") -> KneserNey:
     counts = durable(orders[0].union(orders[1]).union(orders[2]).union(orders[3]).union(orders[4]))
     of_counts = [F.sum((F.col("n") == k).cast("bigint")).alias(f"n{k}") for k in range(1, 5)]
     discounts = []
-    for row in counts.groupBy("order").agg(F.sum("n").alias("total"), *of_counts).collect():  # one row for each order
+    for row in counts.groupBy("order").agg(*of_counts).collect():  # one row for each order
         n = [row[f"n{k}"] for k in range(1, 5)]
         y = n[0] / max(1, n[0] + 2 * n[1])
         cut = [min(k, max(0.0, k - (k + 1) * y * n[k] / n[k - 1])) if n[k - 1] else k / 2 for k in range(1, 4)]
-        discounts.append((row["order"], row["total"] * RAREST, *map(float, cut)))
-    if not discounts:
-        return KneserNey(pa.table({"order": np.zeros(0, int), "gram": np.zeros(0, int), "share": np.zeros(0)}))
-    cuts = docs.sparkSession.createDataFrame(discounts, "order int, least double, d1 double, d2 double, d3 double")
+        discounts.append((row["order"], *map(float, cut)))
+    cuts = docs.sparkSession.createDataFrame(discounts, "order int, d1 double, d2 double, d3 double")
     context = Window.partitionBy("order", F.shiftright("gram", 8))  # 256 rows at most
     cut = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
-    kept = (counts.withColumn("all", F.sum("n").over(context)).join(F.broadcast(cuts), "order")
-            .where("n >= least").select("order", "gram", ((F.col("n") - cut) / F.col("all")).alias("share")))
-    return KneserNey(kept.toArrow())
+    return durable(counts.withColumn("all", F.sum("n").over(context)).join(F.broadcast(cuts), "order")
+                   .select("order", "gram", ((F.col("n") - cut) / F.col("all")).alias("share")))
+
+
+def code_lengths(asked: DataFrame, model: DataFrame) -> DataFrame:
+    """(block, gram, bits) for each (block, gram) of ``asked``.
+
+    All that an n-gram's probability needs has the same two bytes before the
+    last, or is shorter than three bytes; of the latter there are 2^16 + 2^8 at
+    most, and every task gets them.
+    """
+    short = asked.sparkSession.sparkContext.broadcast(model.where("order < 3").select("order", "gram", "share").toArrow())
+    rows = (model.where("order > 2").select("order", "gram", "share", F.lit(0).cast("bigint").alias("block"))
+            .union(asked.select(F.lit(0), "gram", F.lit(0.0), "block")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, known = [short.value], None
+        for batch in batches:  # the model's rows come first
+            question = pc.equal(batch.column("order"), 0)
+            if known is None:
+                parts.append(pa.Table.from_batches([batch.filter(pc.invert(question))]).drop(["block"]).cast(short.value.schema))
+            batch = batch.filter(question)
+            if batch.num_rows:
+                known = known or KneserNey(pa.concat_tables(parts))
+                bits = -np.log2(known.probability(batch.column("gram").to_numpy()))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("block"), batch.column("gram"), pa.array(bits.astype(np.float32))], ["block", "gram", "bits"])
+
+    before_last = F.shiftright("gram", 8).bitwiseAND(F.lit(0xFFFF))
+    return (rows.repartition(before_last).sortWithinPartitions(F.col("order") == 0)
+            .mapInArrow(run, "block bigint, gram bigint, bits float"))
 
 
 def _repeated(codes: np.ndarray) -> int:
@@ -123,32 +150,82 @@ def _repeated_lines(text: str) -> int:
     return sum(n - 1 for line, n in lines.items() if n > 1 and line.strip(" \t\n\v\f\r"))
 
 
-def measure(docs: DataFrame, model: KneserNey, text: str = "text") -> DataFrame:
-    """``docs`` with the columns of ``MEASURES`` for each whole text; a null text has no words.
+def _packed(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(data: bytes) -> pa.Table:
+    return pa.ipc.open_stream(data).read_all()
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """Whole numbers with all their low bytes first, then the next ones: small numbers compress well."""
+    return values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _numbers(planes: bytes) -> np.ndarray:
+    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+
+
+def measure(docs: DataFrame, model: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` without ``text``, with the columns of ``MEASURES`` for each whole text; a null text has no words.
 
     ``bits`` is the model's code length per byte, null for a text without words.
     """
     ensure_python_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     docs = docs.drop(*MEASURES)
+    counted = [c for c in MEASURES if c != "bits"]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, text):
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, text, BLOCK_BYTES):
             texts = pc.fill_null(batch.column(text), "")
             offsets, codes, words = coded_words(texts)
-            grams, sizes = byte_grams(words.cast(pa.binary()).to_pylist(), ORDER)
-            bits = np.add.reduceat(-np.log2(shared.value.probability(grams)), np.cumsum(sizes) - sizes) if len(sizes) else np.zeros(0)
-            length = sums(sizes[codes], offsets)
             chars = pc.utf8_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
             values = [np.diff(offsets), sums(chars[codes], offsets),
                       pc.binary_length(pc.replace_substring_regex(texts, SYMBOLS, "")).to_numpy(zero_copy_only=False),
-                      np.array([_repeated_lines(x) for x in texts.to_pylist()], np.int64),
+                      np.array([_repeated_lines(x.as_py()) for x in texts], np.int64),
                       np.array([_repeated(codes[a:b]) for a, b in zip(offsets, offsets[1:])], np.int64)]
-            per_byte = pa.array(sums(bits[codes], offsets) / np.maximum(length, 1), mask=length == 0)
-            yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(v, pa.int64()) for v in values), per_byte],
-                                             [*batch.schema.names, *MEASURES])
-
-    return docs.mapInArrow(run, docs.withColumns({c: F.lit(None).cast(t) for c, t in MEASURES.items()}).schema)
+            others = [c for c in batch.schema.names if c != text]
+            rows = pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), *(pa.array(v, pa.int64()) for v in values)],
+                                              [*others, *counted])
+            # Each distinct word of each document, by document and code, and how often it occurs there.
+            document = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
+            uses, times = np.unique(document * len(words) + codes, return_counts=True)
+            yield pa.RecordBatch.from_pydict({
+                "block": pa.array([uuid.uuid4().int >> 65], pa.int64()), "rows": [_packed(rows)],
+                "uses": [_packed(pa.record_batch({"steps": [_planes(np.diff(uses, prepend=0))], "times": [_planes(times)]}))],
+                "words": [_packed(pa.record_batch({"word": words.cast(pa.binary())}))]})
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, words in zip(batch.column("block").to_pylist(), batch.column("words")):
+                grams = np.unique(byte_grams(_unpacked(words.as_py())["word"].to_pylist(), ORDER)[0])
+                yield pa.record_batch({"block": pa.array(np.full(len(grams), block)), "gram": pa.array(grams)})
+
+    def finish(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        order = np.argsort(answers["gram"].to_numpy())
+        known, lengths = answers["gram"].to_numpy()[order], answers["bits"].to_numpy()[order].astype(float)
+        done = []
+        for block in blocks.to_pylist():
+            rows, uses = _unpacked(block["rows"]), _unpacked(block["uses"]).to_pylist()[0]
+            grams, sizes = byte_grams(_unpacked(block["words"])["word"].to_pylist(), ORDER)
+            bits = np.add.reduceat(lengths[np.searchsorted(known, grams)], np.cumsum(sizes) - sizes) if len(sizes) else np.zeros(0)
+            document, codes = np.divmod(np.cumsum(_numbers(uses["steps"])), max(1, len(sizes)))
+            times = _numbers(uses["times"])
+            length = np.bincount(document, times * sizes[codes], rows.num_rows)
+            total = np.bincount(document, times * bits[codes], rows.num_rows)
+            # Rounded, so that equal texts in different blocks are equal here too.
+            per_byte = np.round(total / np.maximum(length, 1), 6)
+            done.append(rows.append_column("bits", pa.array(per_byte, mask=length == 0)))
+        return pa.concat_tables(done)
+
+    blocks = durable(docs.mapInArrow(pack, "block bigint, rows binary, uses binary, words binary"))
+    answers = code_lengths(blocks.select("block", "words").mapInArrow(ask, "block bigint, gram bigint"), model)
+    schema = docs.drop(text).withColumns({c: F.lit(None).cast(t) for c, t in MEASURES.items()}).schema
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
 
 
 def base_failed():
@@ -157,10 +234,13 @@ def base_failed():
 
 
 def bands(measured: DataFrame, lang: str = "lang") -> DataFrame:
-    """(band_lang, low, high): usual bits per byte in each language, among texts that pass the simple rules."""
+    """(band_lang, low, high): usual bits per byte in each language, among texts that pass the simple rules.
+
+    Copies of a text count once, so that many of them do not narrow the range.
+    """
     quartiles = F.percentile_approx("bits", [0.25, 0.75], 10_000)
-    reach = F.greatest(REACH * (F.col("q")[1] - F.col("q")[0]), F.lit(LEAST_REACH))
-    return (measured.where(~base_failed()).groupBy(F.col(lang).alias("band_lang")).agg(quartiles.alias("q"))
+    reach = REACH * (F.col("q")[1] - F.col("q")[0])
+    return (measured.where(~base_failed()).select(F.col(lang).alias("band_lang"), "bits").distinct().groupBy("band_lang").agg(quartiles.alias("q"))
             .select("band_lang", (F.col("q")[0] - reach).alias("low"), (F.col("q")[1] + reach).alias("high")))
 
 
@@ -175,14 +255,13 @@ def decide(measured: DataFrame, usual: DataFrame, lang: str = "lang") -> DataFra
 
 def judge(docs: DataFrame, lang: str = "lang", text: str = "text") -> DataFrame:
     """Measures and verdict of each row of ``docs``, without its text; null languages form one group."""
-    measured = durable(measure(docs, fit(docs, text), text).drop(text))
+    measured = durable(measure(docs, fit(docs, text), text))
     return decide(measured, bands(measured, lang), lang)
 
 
 def keep_good(docs: DataFrame, lang: str = "lang", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that pass all rules, unchanged."""
-    model = fit(docs, text)
-    narrow = docs.select(docs[lang].alias("_lang"), docs[text].alias("_text"))
-    usual = bands(durable(measure(narrow, model, "_text").drop("_text")), "_lang")
-    work = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[lang].alias("_lang"), docs[text].alias("_text"))
-    return decide(measure(work, model, "_text"), usual, "_lang").where("kept").select("row.*")
+    key = F.xxhash64(*[docs[c] for c in docs.columns])
+    verdicts = judge(docs.select(key.alias("_key"), docs[lang].alias("_lang"), docs[text].alias("_text")), "_lang", "_text")
+    good = verdicts.where("kept").select("_key")
+    return docs.join(good, key == good["_key"], "left_semi")
