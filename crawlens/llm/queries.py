@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlens.llm import context_tree, mixing, perplexity, pieces, secrets, shards, simhash, substrings
+from crawlens.llm import (alignment, bytepairs, context_tree, mixing, perplexity, phrases, pieces, secrets, shards, simhash,
+                          substrings)
 from crawlens.session import durable
 from crawlens.sources.tables import read_table
 
@@ -29,6 +30,11 @@ def model_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def vocabulary_path(name: str) -> str:
+    """A vocabulary in the folder of public tokenizers."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.json")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
@@ -100,3 +106,27 @@ def shard_slots_query(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"), F.lit("key").alias("law"))
     placed = shards.number_slots(shards.assign_shards(rows, 24), "shard", "doc_id")
     return shards.assign_shards(placed, 25, name="grown_shard")
+
+
+def token_links_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a subword tokenizer align in each document."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    aligned = alignment.align(docs, vocabulary_path("byte_bpe_50k"), model_path()).drop("text")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    counted = alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def word_pair_ids_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document encoded to the ids of a lower-case byte-pair vocabulary and decoded again."""
+    path = vocabulary_path("word_bpe_49k")
+    encoded = bytepairs.encode(_documents(spark, data_dir).select("doc_id", "text"), path).drop("text")
+    counted = encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                             F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), "ids")
+    return bytepairs.decode(counted, path).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def collocations_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return phrases.collocations(_documents(spark, data_dir))
