@@ -5,14 +5,16 @@ import io
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from crawlens.functions.http import decode_text, inflate
 from crawlens.operators import mentions as M
 from crawlens.operators.maintext import main_text
+from crawlens.operators.tagging import numeric_tags, sentences, tokenize
 from crawlens.plans import queries as Q
 from crawlens.plans.merge import current, merge_crawl
 from crawlens.session import local_path, work_dir
-from crawlens.sources.warc import Members, _open, read_records
+from crawlens.sources.warc import Members, Plain, open_archive, read_records
 
 
 def record(body=b"body", length=None, extra=b""):
@@ -21,7 +23,7 @@ def record(body=b"body", length=None, extra=b""):
 
 
 def read(data, packed=True):
-    stream = Members(io.BytesIO(data)) if packed else io.BytesIO(data)
+    stream = Members(io.BytesIO(data)) if packed else Plain(io.BytesIO(data))
     return [(r["error"], r["content"]) for r in read_records(stream, "x")]
 
 
@@ -41,6 +43,29 @@ def test_records_behind_a_corrupt_member_are_read():
     assert any(error and error.startswith("corrupt") for error, _ in found)
 
 
+@pytest.mark.parametrize("packed", [True, False])
+@pytest.mark.parametrize("length", [5, 10**9, 10**17])
+def test_records_behind_a_too_large_length_are_read(length, packed):
+    parts = [record(b"one"), record(b"two", length), *[record(b"body %d" % i) for i in range(50)]]
+    found = read(b"".join(map(gzip.compress, parts)) if packed else b"".join(parts), packed)
+    assert found[0] == (None, b"one") and found[1][1].startswith(b"two")
+    behind = found[-50:] if packed or length > 10 else found[-49:]
+    assert behind == [(None, b"body %d" % i) for i in range(50 - len(behind), 50)]
+
+
+def test_a_record_in_many_members_and_many_records_in_one():
+    parts = record(b"one" * 1000) + record(b"two")
+    assert read(gzip.compress(parts)) == [(None, b"one" * 1000), (None, b"two")]
+    assert read(b"".join(gzip.compress(parts[i:i + 700]) for i in range(0, len(parts), 700))) == read(gzip.compress(parts))
+
+
+@pytest.mark.parametrize("text", ["1," * 100_000, "1." * 100_000, "a-" * 100_000, "it's" * 50_000, "1,000" + ",000" * 50_000])
+def test_endless_tokens_do_not_stop_the_tagger(spark, text):
+    tokens = tokenize(spark.createDataFrame([("p", f"It cost {text} in May 5 .")], "doc_id string, text string"))
+    tags = numeric_tags(sentences(tokens, ["doc_id"])).select(F.explode("num_tags")).collect()
+    assert [r[0] for r in tags].count("DATE") == 2 and tokens.where("word = 'May'").count() == 1
+
+
 def test_file_cut_inside_a_record():
     found = read(gzip.compress(record(b"one")) + gzip.compress(record(os.urandom(5000)))[:2000])
     assert found[0] == (None, b"one") and len(found) == 2 and found[1][0].startswith("corrupt")
@@ -63,7 +88,7 @@ def test_unusable_charsets_fall_back(charset):
 
 def test_remote_paths_with_spaces(tmp_path):
     (tmp_path / "a b%41").write_bytes(b"x")
-    with _open(f"file://{tmp_path}/a b%41") as file:
+    with open_archive(f"file://{tmp_path}/a b%41") as file:
         assert file.read() == b"x"
 
 
