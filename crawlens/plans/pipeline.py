@@ -78,18 +78,20 @@ def pages_from_records(records: DataFrame, **options) -> DataFrame:
                         "url", "html")
 
 
+def scanned_records(files: DataFrame) -> DataFrame:
+    """Records of the archives in ``files.path``, in the records schema with ``error``."""
+    return scan_archives(files).select(
+        F.regexp_replace("file_path", "^file:", "").alias("file_path"), F.col("record_index").alias("record_offset"),
+        "warc_type", "target_uri", "warc_headers", "content", "error")
+
+
 def archive_records(spark: SparkSession, crawl_dirs: list[str], prefix: str = "CC") -> DataFrame:
     """Records of every archive in the crawl folders, in the records schema."""
-    frames = []
-    for folder in crawl_dirs:
-        files = list_archives(spark, folder, prefix)
-        frames.append(scan_archives(files))
+    frames = [scanned_records(list_archives(spark, folder, prefix)) for folder in crawl_dirs]
     scanned = frames[0]
     for frame in frames[1:]:
         scanned = scanned.unionByName(frame)
-    return scanned.select(F.regexp_replace("file_path", "^file:", "").alias("file_path"),
-                          F.col("record_index").alias("record_offset"), "warc_type", "target_uri",
-                          "warc_headers", "content", "error")
+    return scanned
 
 
 def run_from_mentions(spark: SparkSession, extract, out_prefix: str, checkpoint: str,
