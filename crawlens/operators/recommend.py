@@ -149,6 +149,17 @@ def score_new_sites(model: ALSModel, entities: DataFrame, counts: DataFrame, reg
     return pairs.join(sites, "site").select(*KEY, "n", product.alias("prediction"))
 
 
+def site_vectors(model: ALSModel, sites: DataFrame) -> DataFrame:
+    """(site, v): the factor vectors of ``sites`` (site, site_id)."""
+    return model.userFactors.withColumnRenamed("id", "site_id").join(sites, "site_id").select("site", F.col("features").alias("v"))
+
+
+def entity_vectors(model: ALSModel, entities: DataFrame) -> DataFrame:
+    """(word, entity_type, v): the factor vectors of ``entities`` (word, entity_type, entity_id)."""
+    return (model.itemFactors.withColumnRenamed("id", "entity_id").join(entities, "entity_id")
+            .select(*ENTITY, F.col("features").alias("v")))
+
+
 def save_model(model: ALSModel, sites: DataFrame, entities: DataFrame, path: str) -> None:
     """Saves the factors and, beside them, both dictionaries as Parquet."""
     model.write().overwrite().save(f"{path}/model")
