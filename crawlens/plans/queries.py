@@ -18,8 +18,12 @@ from crawlens.operators import records as W
 from crawlens.operators import reports as P
 from crawlens.operators import tagger as L
 from crawlens.operators import tagging as T
+from crawlens.operators.neighbours import NEAREST, nearest_entities, recommend_entities
 from crawlens.operators.numbering import number_rows
+from crawlens.operators.reach import daily_sites, rolling_reach
+from crawlens.operators.resampling import mean_interval
 from crawlens.operators.sketches import approx_top_entities
+from crawlens.operators.templates import remove_templates
 from crawlens.plans import jobs
 from crawlens.plans.checkpoints import checkpointed
 from crawlens.plans.merge import current, merge_crawl
@@ -77,6 +81,14 @@ def approx_entity_site_reach_query(spark, data_dir):
     return M.approx_entity_site_reach(_mentions(spark, data_dir))
 
 
+def rolling_entity_reach_query(spark, data_dir):
+    """Sites that mention each entity in the last seven days, from daily summaries that are stored first."""
+    path = f"{work_dir(spark, 'rolling_entity_reach')}/daily"
+    daily_sites(_tokens(spark, data_dir)).write.partitionBy("day").parquet(path)
+    daily = spark.read.schema("word string, entity_type string, sites binary, day date").parquet(path)
+    return rolling_reach(daily)
+
+
 def approx_top_entities_query(spark, data_dir):
     return approx_top_entities(_mentions(spark, data_dir))
 
@@ -267,6 +279,17 @@ def als_holdout_evaluation_query(spark, data_dir):
         "train_pairs bigint, test_pairs bigint, scored_pairs bigint, rmse double, baseline_rmse double")
 
 
+def model_gain_interval_query(spark, data_dir):
+    """How much closer than their plain mean the model comes to unseen counts, with a 95% interval."""
+    split = _split(spark, data_dir)
+    train = split.where(~F.col("is_test"))
+    mean = train.agg(F.avg("rating")).first()[0]
+    scored = R.score(R.fit(train), split.where(F.col("is_test")), drop_unknown=True)
+    gain = F.pow(F.col("rating") - F.lit(mean), 2) - F.pow(F.col("rating") - F.col("prediction"), 2)
+    return mean_interval(durable(scored.select(*M.KEY, gain.alias("gain"))), "gain", M.KEY).select(
+        F.col("n").alias("scored_pairs"), F.col("mean").alias("gain"), F.col("low").alias("gain_low"), F.col("high").alias("gain_high"))
+
+
 def als_reg_sweep_query(spark, data_dir, ranks=(5, 10), regs=(0.01, 0.1, 1.0)):
     split = _split(spark, data_dir)
     train = split.where(~F.col("is_test"))
@@ -295,6 +318,30 @@ def score_new_sites_query(spark, data_dir):
     return R.score_new_sites(model, entities, new)
 
 
+def _fitted(spark, counts):
+    """The factor model of some counts with its dictionaries; the model is None without named sites."""
+    counts = durable(counts)
+    sites, entities = R.site_index(counts), R.entity_index(counts)
+    return counts, sites, entities, R.fit(durable(R.ratings(counts, sites, entities)))
+
+
+def recommend_for_sites_query(spark, data_dir, k: int = 10):
+    """The entities that each listed site would mention most among those it has not mentioned."""
+    counts, sites, entities, model = _fitted(spark, M.site_entity_counts(_mentions(spark, data_dir)))
+    if model is None:
+        return spark.createDataFrame([], "site string, place int, word string, entity_type string, score double")
+    listed = sites.join(read_table(spark, data_dir, "site_watchlist").select("site").distinct(), "site")
+    return recommend_entities(R.site_vectors(model, listed), R.entity_vectors(model, entities), counts, k)
+
+
+def similar_to_entities_query(spark, data_dir, k: int = 5):
+    """The entities whose factor vectors are closest to those of each listed entity."""
+    _, _, entities, model = _fitted(spark, M.site_entity_counts(_mentions(spark, data_dir)))
+    if model is None:
+        return spark.createDataFrame([], NEAREST)
+    return nearest_entities(R.entity_vectors(model, entities), read_table(spark, data_dir, "entity_watchlist"), k)
+
+
 # -- WARC records and HTTP -----------------------------------------------------
 
 CRAWL_ROOT = "/data/crawls"
@@ -386,6 +433,12 @@ def html_pages_query(spark, data_dir):
     return spark.read.parquet(f"{folder}/pages")
 
 
+def remove_site_templates_query(spark, data_dir):
+    """Each HTML page's text without what most pages of its site repeat."""
+    pages = durable(W.html_pages(_records(spark, data_dir)).select(*W.RECORD, "url", "html"))
+    return remove_templates(pages, W.RECORD)
+
+
 # -- tokenizing and rule tagging -------------------------------------------------
 
 def tokenize_documents_query(spark, data_dir):
