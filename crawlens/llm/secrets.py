@@ -20,7 +20,9 @@ HEX = r"[0-9a-f]+"
 # A weak candidate mixes upper case, lower case and digits among its own characters.
 OPAQUE = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])"
           r"[A-Za-z0-9+/_-]{20,}")
-ENDPOINT = r"(?:https?|postgres|mysql|redis|amqp|mongodb|s3)://[^\s\"'<>]+|\b[a-z0-9-]+(?:\.[a-z0-9-]+)+:[0-9]{2,5}\b"
+# A host name begins where no other one can go on, and is never read twice: long dotted or hyphenated strings stay cheap.
+ENDPOINT = (r"(?:https?|postgres|mysql|redis|amqp|mongodb|s3)://[^\s\"'<>]+|"
+            r"(?<![a-z0-9.-])[a-z0-9-]++(?:\.[a-z0-9-]++)++:[0-9]{2,5}\b")
 KINDS = ["assign", "access", "hex", "linked"]
 SCOPE = 200  # characters on either side of a weak candidate
 SPANS = "array<struct<start:int,kind:int,end:int>>"
