@@ -19,6 +19,7 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,7 +28,11 @@ from crawlens.llm.words import chunks
 from crawlens.session import ensure_python_package
 
 # Characters of distinct parts whose ids a task remembers before it starts anew.
-REMEMBERED = 8 << 20
+REMEMBERED = 3 << 20
+DECODED = 1 << 20  # ids decoded at a time
+ID_BITS = 32
+NONE = -1
+JOINED = 256  # parts normalized and cut into words at a time
 LOADED = 2  # vocabularies that a Python worker keeps
 
 
@@ -44,7 +49,9 @@ class PairModel:
         self.ids: dict[str, int] = model["vocab"]
         self.closing: str = model.get("end_of_word_suffix") or ""
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self.merges = {(self.ids[a], self.ids[b]): (rank, self.ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        pairs = list(pairs)
+        self.ranks = {self.ids[a] << ID_BITS | self.ids[b]: rank for rank, (a, b) in enumerate(pairs)}
+        self.joined = [self.ids[a + b] for a, b in pairs]
         self.special = {t["content"]: t["id"] for t in settings["added_tokens"]}
         if any(t["normalized"] or t["single_word"] or t["lstrip"] or t["rstrip"] or re.search(r"\s", t["content"])
                for t in settings["added_tokens"]):
@@ -59,40 +66,54 @@ class PairModel:
 
     def merged(self, word: str) -> list[int]:
         """Ids of one word (not empty), whose characters stand for its bytes."""
-        symbols = [self.ids[c] for c in word[:-1]] + [self.ids[word[-1] + self.closing]]
-        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-        merges = self.merges
-        queue = [(merges[pair][0], at) for at, pair in enumerate(zip(symbols, symbols[1:])) if pair in merges]
+        size, rank_of, joined = len(word), self.ranks.get, self.joined
+        symbols = [self.ids[c] for c in word[:-1]] + [self.ids[word[-1] + self.closing], NONE]
+        # Place -1 is the closing one too: a pair that reaches over either end has no rank.
+        after, before = list(range(1, size + 2)), list(range(-1, size))
+        ranks = map(rank_of, (left << ID_BITS | right for left, right in zip(symbols, symbols[1:])))
+        queue = [rank * size + at for at, rank in enumerate(ranks) if rank is not None]
         heapify(queue)
         while queue:
-            rank, at = heappop(queue)
+            rank, at = divmod(heappop(queue), size)
             right = after[at]
-            if symbols[at] < 0 or right == len(symbols):
-                continue
-            now, joined = merges.get((symbols[at], symbols[right]), (-1, 0))
-            if now != rank:  # one of the two has merged with another neighbour
-                continue
-            symbols[at], symbols[right] = joined, -1
-            after[at] = following = after[right]
-            if following < len(symbols):
-                before[following] = at
-            for left, right in ((before[at], at), (at, following)):
-                if left >= 0 and right < len(symbols) and (pair := merges.get((symbols[left], symbols[right]))):
-                    heappush(queue, (pair[0], left))
-        return [s for s in symbols if s >= 0]
-
-    def encode_part(self, part: str, known: dict[str, list[int]]) -> list[int]:
-        """Ids of a part of a text; ``known`` remembers words."""
-        ids = []
-        for i, piece in enumerate(self.cut.split(part) if self.cut else [part]):
-            if i % 2:
-                ids.append(self.special[piece])
-                continue
-            for word, _ in self.words(self.normal(piece)) if piece else ():
-                if word not in known:
-                    known[word] = self.merged(word)
-                ids += known[word]
-        return ids
+            if rank_of(symbols[at] << ID_BITS | symbols[right]) != rank:
+                continue  # one of the two has merged with another neighbour
+            symbols[at], symbols[right] = joined[rank], NONE
+            after[at] = right = after[right]
+            before[right] = at
+            for left, right in ((before[at], at), (at, right)):
+                new = rank_of(symbols[left] << ID_BITS | symbols[right])
+                if new is not None:
+                    heappush(queue, new * size + left)
+        return [s for s in symbols if s != NONE]
+
+    def encode_parts(self, parts: list[str], known: dict[str, list[int]]) -> list[list[int]]:
+        """Ids of parts of texts; ``known`` remembers words."""
+        out: list[list[int]] = [[] for _ in parts]
+
+        def add(i: int, word: str) -> None:
+            if word not in known:
+                known[word] = self.merged(word)
+            out[i] += known[word]
+
+        plain = [i for i, part in enumerate(parts) if part.split() == [part] and not (self.cut and self.cut.search(part))]
+        for low in range(0, len(plain), JOINED):
+            # Neither normal forms nor words reach over a space, so many parts go through the library at once.
+            some = plain[low:low + JOINED]
+            text = self.normal(" ".join(parts[i] for i in some))
+            at, space = 0, text.find(" ")
+            for word, (begin, _) in self.words(text):
+                while 0 <= space < begin:
+                    at, space = at + 1, text.find(" ", space + 1)
+                add(some[at], word)
+        for i in set(range(len(parts))).difference(plain):
+            for k, piece in enumerate(self.cut.split(parts[i]) if self.cut else [parts[i]]):
+                if k % 2:
+                    out[i].append(self.special[piece])
+                elif piece:
+                    for word, _ in self.words(self.normal(piece)):
+                        add(i, word)
+        return out
 
 
 class PairEncoder:
@@ -118,7 +139,7 @@ class PairEncoder:
         found = [np.fromiter(map(self.codes.__getitem__, part), np.int64, len(part)) for part in parts]
         new = list(self.codes)[old:]
         if new:
-            encoded = [self.model.encode_part(part, self.known) for part in new]
+            encoded = self.model.encode_parts(new, self.known)
             sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
             self.ids = np.append(self.ids, np.fromiter((i for ids in encoded for i in ids), np.int32, sizes.sum()))
             self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(sizes))
@@ -173,9 +194,14 @@ def decode(docs: DataFrame, vocabulary: str, ids: str = "ids", text: str = "deco
     docs = docs.drop(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = _model(data).names.to_pylist()
+        names = _model(data).names
         for batch in batches:
-            texts = [" ".join(map(names.__getitem__, row or ())) for row in batch.column(ids).to_pylist()]
-            yield _with_column(batch, text, pa.array(texts, pa.string()))
+            sizes = pc.fill_null(pc.list_value_length(batch.column(ids)), 0).to_numpy(zero_copy_only=False)
+            cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // DECODED)) + 1), batch.num_rows]
+            for low, high in zip(cuts, cuts[1:]):
+                rows = batch.slice(low, high - low)
+                flat = names.take(rows.column(ids).flatten())
+                ends = np.concatenate([[0], np.cumsum(sizes[low:high])]).astype(np.int32)
+                yield _with_column(rows, text, pc.binary_join(pa.ListArray.from_arrays(ends, flat), " "))
 
     return docs.mapInArrow(run, docs.withColumn(text, F.lit("")).schema)
