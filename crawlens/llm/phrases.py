@@ -27,7 +27,7 @@ from crawlens.session import ensure_python_package, work_dir
 
 LONGEST = 4
 WORD_BITS = 21  # a task's word numbers; three fit in one integer
-STEP = 1 << 19  # words numbered at a time
+STEP = 1 << 20  # words numbered at a time
 BURST = 1 << 14  # endings in a container before it splits
 HELD = 1 << 20  # phrases in a task's trie before subtrees leave
 MOST_BITS = 1 << 27  # of the set of frequent phrases: 16 MB
@@ -51,50 +51,43 @@ class Node:
     def __init__(self, words: int):
         self.words, self.counts, self.below = words, {}, None
 
-    def add(self, endings: np.ndarray, n: np.ndarray) -> int:
-        """Add sorted endings; returns how many are new."""
-        if self.below is None:
-            counts, before = self.counts, len(self.counts)
-            for ending, m in zip(endings.tolist(), n.tolist()):
-                counts[ending] = counts.get(ending, 0) + m
-            new = len(counts) - before
-            if len(counts) > BURST and self.words > 1:
-                self.below, (endings, n), self.counts = {}, self.run(), {}
-                self._deal(endings, n)
-            return new
-        return self._deal(endings, n)
-
-    def _deal(self, endings: np.ndarray, n: np.ndarray) -> int:
-        shift = WORD_BITS * (self.words - 1)
-        new = 0
-        for word, low, high in slices(endings >> shift):
-            if word not in self.below:
-                self.below[word] = Node(self.words - 1)
-            new += self.below[word].add(endings[low:high] & ((1 << shift) - 1), n[low:high])
+    def add(self, endings: list[int], n: list[int]) -> int:
+        """Add counts of endings; returns how many are new."""
+        if self.below is not None:
+            return self._deal(endings, n)
+        counts, before = self.counts, len(self.counts)
+        for ending, m in zip(endings, n):
+            counts[ending] = counts.get(ending, 0) + m
+        new = len(counts) - before
+        if len(counts) > BURST and self.words > 1:
+            self.counts, self.below = {}, {}
+            self._deal(list(counts), list(counts.values()))
         return new
 
-    def run(self) -> tuple[np.ndarray, np.ndarray]:
-        """All endings in order, and their counts."""
-        if not self.below:
-            endings = np.fromiter(self.counts, np.int64, len(self.counts))
-            order = np.argsort(endings)
-            return endings[order], np.fromiter(self.counts.values(), np.int64, len(self.counts))[order]
-        shift = WORD_BITS * (self.words - 1)
-        runs = [(word << shift, *self.below[word].run()) for word in sorted(self.below)]
-        return np.concatenate([word | endings for word, endings, _ in runs]), np.concatenate([n for _, _, n in runs])
-
-
-def slices(keys: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """(key, begin, end) of each run of equal keys."""
-    cuts = np.flatnonzero(np.diff(keys, prepend=-1, append=-1))
-    return zip(keys[cuts[:-1]].tolist(), cuts[:-1].tolist(), cuts[1:].tolist()) if len(keys) else iter(())
+    def _deal(self, endings: list[int], n: list[int]) -> int:
+        shift, dealt = WORD_BITS * (self.words - 1), defaultdict(lambda: ([], []))
+        for ending, m in zip(endings, n):
+            below = dealt[ending >> shift]
+            below[0].append(ending & ((1 << shift) - 1))
+            below[1].append(m)
+        return sum((self.below.get(word) or self.below.setdefault(word, Node(self.words - 1))).add(*below)
+                   for word, below in dealt.items())
+
+    def collect(self, endings: list[int], n: list[int], before: int = 0) -> None:
+        """Append all endings, behind the words ``before`` them, and their counts."""
+        if self.below is None:
+            endings += [before | ending for ending in self.counts] if before else self.counts
+            n += self.counts.values()
+            return
+        for word, node in self.below.items():
+            node.collect(endings, n, before | word << WORD_BITS * (self.words - 1))
 
 
 class Counter:
     """Counts the phrases of one length in the texts of a task."""
 
     def __init__(self, length: int, frequent: np.ndarray | None):
-        self.length, self.frequent = length, frequent
+        self.length, self.frequent, self.endings = length, frequent, max(1, length - 1)
         self._forget()
 
     def _forget(self) -> None:
@@ -145,17 +138,21 @@ class Counter:
             good &= self._is_frequent(codes)
             good = good[:-1] & good[1:]
         at = np.flatnonzero(good[:starts])
-        top = lang[at] << WORD_BITS | ids[at]
+        # Below each language and first word; single words lie below their language.
+        top = lang[at] << WORD_BITS | (ids[at] if self.length > 1 else 0)
         ending = np.zeros(len(at), np.int64)
-        for k in range(1, self.length):
+        for k in range(self.length - self.endings, self.length):
             ending = ending << WORD_BITS | ids[at + k]
         order = np.lexsort((ending, top))
         top, ending = top[order], ending[order]
-        new = np.flatnonzero(np.append(True, (np.diff(top) != 0) | (np.diff(ending) != 0))) if len(at) else at
+        if not len(at):
+            return
+        new = np.flatnonzero(np.append(True, (np.diff(top) != 0) | (np.diff(ending) != 0)))
         n = np.diff(np.append(new, len(at)))
-        top, ending = top[new], ending[new]
-        for key, low, high in slices(top):
-            node = self.trie.get(key) or self.trie.setdefault(key, Node(self.length - 1))
+        top, ending, n = top[new], ending[new].tolist(), n.tolist()
+        cuts = np.flatnonzero(np.diff(top, prepend=-1, append=-1)).tolist()
+        for key, low, high in zip(top[cuts[:-1]].tolist(), cuts, cuts[1:]):
+            node = self.trie.get(key) or self.trie.setdefault(key, Node(self.endings))
             self.sizes[key] = self.sizes.get(key, 0) + node.add(ending[low:high], n[low:high])
 
     def _spill(self, most: int) -> Iterator[pa.RecordBatch]:
@@ -170,32 +167,29 @@ class Counter:
             held -= self.sizes.pop(key)
             leaving.append(key)
         names, langs = pa.array(list(self.numbers), pa.binary()), pa.array(list(self.langs), pa.string())
-        runs, size = [], 0
-        for key in sorted(leaving):
-            runs.append((key, *self.trie.pop(key).run()))
-            size += len(runs[-1][1])
-            if size > STEP:
-                yield self._rows(runs, names, langs)
-                runs, size = [], 0
-        if runs:
-            yield self._rows(runs, names, langs)
-
-    def _rows(self, runs: list, names: pa.Array, langs: pa.Array) -> pa.RecordBatch:
-        top = np.repeat([key for key, _, _ in runs], [len(endings) for _, endings, _ in runs])
-        endings, n = (np.concatenate([run[i] for run in runs]) for i in (1, 2))
+        tops, endings, n = [], [], []
+        for key in leaving:
+            self.trie.pop(key).collect(endings, n)
+            tops += [key] * (len(endings) - len(tops))
+            if len(endings) > STEP:
+                yield self._rows(np.array(tops), np.array(endings), np.array(n), names, langs)
+                tops, endings, n = [], [], []
+        if tops:
+            yield self._rows(np.array(tops), np.array(endings), np.array(n), names, langs)
+
+    def _rows(self, top: np.ndarray, endings: np.ndarray, n: np.ndarray, names: pa.Array, langs: pa.Array) -> pa.RecordBatch:
+        order = np.lexsort((endings, top))
+        top, endings, n = top[order], endings[order], n[order]
         mask = (1 << WORD_BITS) - 1
-        words = [top & mask, *((endings >> WORD_BITS * k) & mask for k in range(self.length - 2, -1, -1))]
-        codes = mix(self.lang_hashes[top >> WORD_BITS], self.hashes[words[0]])
-        prefix = codes
-        for k, word in enumerate(words[1:], 1):
-            codes = mix(codes, self.hashes[word])
-            prefix = codes if k == 1 else prefix
-        # Each prefix is dealt to 16 places by the last word, as one may begin a great part of all phrases.
-        prefix = prefix ^ (self.hashes[words[-1]] & np.uint64(15))
+        words = [(endings >> WORD_BITS * k) & mask for k in range(self.endings - 1, -1, -1)]
+        if self.length > 1:
+            words.insert(0, top & mask)
+        # A first word may begin a great part of all phrases: each is dealt to 64 places by the last word.
+        prefix = mix(self.lang_hashes[top >> WORD_BITS], self.hashes[words[0]]) ^ (self.hashes[words[-1]] & np.uint64(63))
         phrase = pc.binary_join_element_wise(*[names.take(pa.array(word)) for word in words], b" ")
-        columns = [pa.array(prefix.view(np.int64)), pa.array(codes.view(np.int64)), langs.take(pa.array(top >> WORD_BITS)),
+        columns = [pa.array((prefix & np.uint64(0xFFFFF)).astype(np.int32)), langs.take(pa.array(top >> WORD_BITS)),
                    phrase.cast(pa.string()), pa.array(n)]
-        return pa.RecordBatch.from_arrays(columns, ["prefix", "code", "lang", "phrase", "n"])
+        return pa.RecordBatch.from_arrays(columns, ["prefix", "lang", "phrase", "n"])
 
     def rest(self) -> Iterator[pa.RecordBatch]:
         """All that is held; the counter starts anew."""
@@ -204,10 +198,10 @@ class Counter:
 
 
 def count_phrases(docs: DataFrame, length: int, frequent=None) -> DataFrame:
-    """(code, lang, phrase, n) of the phrases of ``length`` words in ``docs`` (lang, text).
+    """(lang, phrase, n) of the phrases of ``length`` words in ``docs`` (lang, text).
 
-    ``frequent`` is a broadcast bit set of the codes of shorter phrases that are
-    worth extending; both within a phrase must be in it.
+    ``frequent`` is a broadcast bit set of the shorter phrases that are worth
+    extending; both within a phrase must be in it.
     """
     ensure_python_package(docs.sparkSession)
 
@@ -217,23 +211,37 @@ def count_phrases(docs: DataFrame, length: int, frequent=None) -> DataFrame:
             yield from counter.count(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("lang").to_pylist())
         yield from counter.rest()
 
-    runs = docs.select("lang", "text").mapInArrow(run, "prefix bigint, code bigint, lang string, phrase string, n bigint")
-    return (runs.repartition("prefix").groupBy("prefix", "code", "lang", "phrase").agg(F.sum("n").alias("n")).drop("prefix"))
+    runs = docs.select("lang", "text").mapInArrow(run, "prefix int, lang string, phrase string, n bigint")
+    return runs.repartition("prefix").groupBy("prefix", "lang", "phrase").agg(F.sum("n").alias("n")).drop("prefix")
+
+
+def phrase_codes(phrases: DataFrame) -> DataFrame:
+    """Column ``code``: the hash by which counters look up each (lang, phrase)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashed = lambda values, seed: np.array([xxhash.xxh64_intdigest(value, seed) for value in values], np.uint64)
+            words = [phrase.split(" ") for phrase in batch.column("phrase").to_pylist()]
+            codes = hashed(batch.column("lang").to_pylist(), 1)
+            for word in zip(*words):  # all phrases have the same length
+                codes = mix(codes, hashed(word, 0))
+            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64))], ["code"])
+
+    return phrases.select("lang", "phrase").mapInArrow(run, "code bigint")
 
 
-def bit_set(codes: DataFrame):
-    """Broadcast bit set of the column ``code``, sized by its rows up to ``MOST_BITS``."""
+def bit_set(phrases: DataFrame):
+    """Broadcast bit set of the codes of ``phrases``, sized by their number up to ``MOST_BITS``."""
     bits = 1 << BLOCK_BITS
-    while bits < min(MOST_BITS, 32 * codes.count()):
+    while bits < min(MOST_BITS, 32 * phrases.count()):
         bits *= 2
     at = F.col("code").bitwiseAND(F.lit(bits - 1))
-    blocks = codes.groupBy(F.shiftright(at, BLOCK_BITS).alias("block")).agg(
+    blocks = phrase_codes(phrases).groupBy(F.shiftright(at, BLOCK_BITS).alias("block")).agg(
         F.bitmap_construct_agg(at.bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))).alias("set"))
     out = bytearray(bits // 8)
     for row in blocks.toLocalIterator():
         at = row.block << BLOCK_BITS - 3
         out[at:at + len(row.set)] = row.set
-    return codes.sparkSession.sparkContext.broadcast(bytes(out))
+    return phrases.sparkSession.sparkContext.broadcast(bytes(out))
 
 
 def _whole(value: Column | str) -> Column:

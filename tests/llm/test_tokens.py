@@ -149,7 +149,7 @@ def test_a_small_trie_bursts_spills_and_counts_the_same(monkeypatch, length):
     monkeypatch.setattr(counter, "_is_frequent", lambda codes: codes == codes)
     batches = [*counter.count([(t or "").encode() for t, _ in rows], [lang or "und" for _, lang in rows]), *counter.rest()]
     for batch in batches:
-        for lang, phrase, n in zip(*(batch.column(k).to_pylist() for k in (2, 3, 4))):
+        for lang, phrase, n in zip(*(batch.column(k).to_pylist() for k in (1, 2, 3))):
             found[lang, phrase] += n
     expected = Counter()
     for text, lang in rows:
