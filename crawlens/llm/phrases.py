@@ -31,6 +31,8 @@ STEP = 1 << 20  # words numbered at a time
 BURST = 1 << 14  # endings in a container before it splits
 HELD = 1 << 20  # phrases in a task's trie before subtrees leave
 MOST_BITS = 1 << 27  # of the set of frequent phrases: 16 MB
+PREFIXES = 1 << 14  # places that prefixes are dealt to
+HOT = 10_000  # a word that makes up more than one part in HOT of all words begins phrases in many places
 BLOCK_BITS = 15  # one row of Spark's bitmap functions
 BREAK = b"."
 # Letters A to Z in lower case, tabs as spaces, and every character that ends a piece as a full stop.
@@ -86,8 +88,9 @@ class Node:
 class Counter:
     """Counts the phrases of one length in the texts of a task."""
 
-    def __init__(self, length: int, frequent: np.ndarray | None):
+    def __init__(self, length: int, frequent: np.ndarray | None, hot: np.ndarray | None = None):
         self.length, self.frequent, self.endings = length, frequent, max(1, length - 1)
+        self.hot = np.zeros(0, np.uint64) if hot is None else hot
         self._forget()
 
     def _forget(self) -> None:
@@ -184,12 +187,19 @@ class Counter:
         words = [(endings >> WORD_BITS * k) & mask for k in range(self.endings - 1, -1, -1)]
         if self.length > 1:
             words.insert(0, top & mask)
-        # A first word may begin a great part of all phrases: each is dealt to 64 places by the last word.
-        prefix = mix(self.lang_hashes[top >> WORD_BITS], self.hashes[words[0]]) ^ (self.hashes[words[-1]] & np.uint64(63))
-        phrase = pc.binary_join_element_wise(*[names.take(pa.array(word)) for word in words], b" ")
-        columns = [pa.array((prefix & np.uint64(0xFFFFF)).astype(np.int32)), langs.take(pa.array(top >> WORD_BITS)),
-                   phrase.cast(pa.string()), pa.array(n)]
-        return pa.RecordBatch.from_arrays(columns, ["prefix", "lang", "phrase", "n"])
+        first = mix(self.lang_hashes[top >> WORD_BITS], self.hashes[words[0]])
+        # A hot word begins a great part of all phrases: they are dealt to 64 prefixes by their last word.
+        prefix = first ^ np.where(np.isin(first, self.hot), self.hashes[words[-1]] & np.uint64(63), np.uint64(0))
+        prefix = (prefix & np.uint64(PREFIXES - 1)).astype(np.int32)
+        lang = top >> WORD_BITS
+        order = np.lexsort((lang, prefix))  # stable: the phrases of each run stay in order
+        prefix, lang, n = prefix[order], lang[order], n[order]
+        phrase = pc.binary_join_element_wise(*[names.take(pa.array(word[order])) for word in words], b" ")
+        cuts = np.flatnonzero(np.append(True, (np.diff(prefix) != 0) | (np.diff(lang) != 0)))
+        ends = pa.array(np.append(cuts, len(n)), pa.int32())
+        runs = pc.binary_join(pa.ListArray.from_arrays(ends, phrase), b"\n").cast(pa.string())
+        columns = [pa.array(prefix[cuts]), langs.take(pa.array(lang[cuts])), runs, pa.ListArray.from_arrays(ends, pa.array(n))]
+        return pa.RecordBatch.from_arrays(columns, ["prefix", "lang", "run", "counts"])
 
     def rest(self) -> Iterator[pa.RecordBatch]:
         """All that is held; the counter starts anew."""
@@ -197,22 +207,25 @@ class Counter:
         self._forget()
 
 
-def count_phrases(docs: DataFrame, length: int, frequent=None) -> DataFrame:
+def count_phrases(docs: DataFrame, length: int, frequent=None, hot: np.ndarray | None = None) -> DataFrame:
     """(lang, phrase, n) of the phrases of ``length`` words in ``docs`` (lang, text).
 
     ``frequent`` is a broadcast bit set of the shorter phrases that are worth
-    extending; both within a phrase must be in it.
+    extending; both within a phrase must be in it.  ``hot`` has the codes of words
+    that begin very many phrases.  A run travels as one row, its phrases as lines.
     """
     ensure_python_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = Counter(length, np.frombuffer(frequent.value, np.uint8) if frequent else None)
+        counter = Counter(length, np.frombuffer(frequent.value, np.uint8) if frequent else None, hot)
         for batch in chunks(batches):
             yield from counter.count(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("lang").to_pylist())
         yield from counter.rest()
 
-    runs = docs.select("lang", "text").mapInArrow(run, "prefix int, lang string, phrase string, n bigint")
-    return runs.repartition("prefix").groupBy("prefix", "lang", "phrase").agg(F.sum("n").alias("n")).drop("prefix")
+    runs = docs.select("lang", "text").mapInArrow(run, "prefix int, lang string, run string, counts array<bigint>")
+    lines = F.explode(F.arrays_zip(F.split("run", "\n").alias("phrase"), F.col("counts").alias("n")))
+    return (runs.repartition("prefix").select("prefix", "lang", lines.alias("line"))
+            .groupBy("prefix", "lang", F.col("line.phrase").alias("phrase")).agg(F.sum("line.n").alias("n")).drop("prefix"))
 
 
 def phrase_codes(phrases: DataFrame) -> DataFrame:
@@ -271,9 +284,11 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
 
     words = written(count_phrases(docs, 1), "words")
     levels = [words.where(F.col("n") >= least)]
+    common, _ = split_frequent(words, "n", HOT)
+    hot = np.array([row.code for row in phrase_codes(common).collect()], np.int64).view(np.uint64)
     for length in range(2, LONGEST + 1):
         frequent = bit_set(levels[-1])
-        found = count_phrases(docs, length, frequent).where(F.col("n") >= least)
+        found = count_phrases(docs, length, frequent, hot).where(F.col("n") >= least)
         levels.append(written(found, str(length)))
         frequent.destroy()
     scored = _scored(levels, inside)

@@ -149,8 +149,9 @@ def test_a_small_trie_bursts_spills_and_counts_the_same(monkeypatch, length):
     monkeypatch.setattr(counter, "_is_frequent", lambda codes: codes == codes)
     batches = [*counter.count([(t or "").encode() for t, _ in rows], [lang or "und" for _, lang in rows]), *counter.rest()]
     for batch in batches:
-        for lang, phrase, n in zip(*(batch.column(k).to_pylist() for k in (1, 2, 3))):
-            found[lang, phrase] += n
+        for _, lang, run, counts in zip(*(column.to_pylist() for column in batch.columns)):
+            for phrase, n in zip(run.split("\n"), counts, strict=True):
+                found[lang, phrase] += n
     expected = Counter()
     for text, lang in rows:
         for piece in re.split(r"[.,;:!?\x0A-\x0D]", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")):
