@@ -97,9 +97,10 @@ def links(prints: DataFrame) -> DataFrame:
 
 def near_groups(prints: DataFrame) -> DataFrame:
     """(fp, group) for every distinct value of ``fp`` that is linked to another; ``group`` is one of its members."""
-    # Each value grows to 64 index entries, so even a small table is spread over all tasks.
+    # Each value grows to 64 index entries, so even a small table is spread over all tasks.  By a hash of
+    # the value: the rows are grouped by the value itself already, so Spark would leave that step out.
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return components(links(prints.select("fp").distinct().repartition(tasks, "fp")))
+    return components(links(prints.select("fp").distinct().repartition(tasks, F.xxhash64("fp"))))
 
 
 def label_groups(docs: DataFrame, doc_id: str = "doc_id", name: str = "fingerprint") -> DataFrame:
