@@ -2,10 +2,11 @@
 
 The model file supplies pieces and scores only.  Merging runs on flat numpy
 arrays that hold the symbols of many words at once: each round finds the best
-pair of every word (highest score, then leftmost), merges them all together
-and closes the gaps, until no word has a pair left.  Pieces never reach over
-the start of a word, so words are independent, and equal words are encoded
-once.  Supports models that leave the text as it is, put one space before it
+pair of every word (highest score), merges it wherever it occurs there, from the
+left, and closes the gaps, until no word has a pair left.  Pieces never reach over
+the start of a word, so words are independent, and equal words are encoded once.
+Nor do they reach over two characters that no piece has side by side, so long
+runs without spaces fall into short parts that merge beside each other.  Supports models that leave the text as it is, put one space before it
 and fall back to bytes; others are refused.
 """
 
@@ -64,16 +65,34 @@ class PieceModel:
                        for name, i in plain.items() for cut in range(1, len(name))
                        if (left := symbol(name[:cut])) is not None and (right := symbol(name[cut:])) is not None)
         self.keys, self.ranks, self.merged = np.array(pairs, np.int64).reshape(-1, 3).T.copy()
+        # Characters that stand side by side in some piece.
+        self.joints = np.unique(np.array([ord(a) << 21 | ord(b) for name in plain for a, b in zip(name, name[1:])], np.int64))
 
     @property
     def span(self) -> int:
         return self.size + 0x110000
 
     def _pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rank and merged symbol of each pair; ``NO_PAIR`` where the model has none."""
+        """Rank of each pair, ``NO_PAIR`` where the model has none, and its place among the merges."""
         wanted = left * self.span + right
         at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
-        return np.where(self.keys[at] == wanted, self.ranks[at], NO_PAIR), self.merged[at]
+        return np.where(self.keys[at] == wanted, self.ranks[at], NO_PAIR), at
+
+    def _part_starts(self, letters: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """Where words begin, or two characters meet that no piece has side by side."""
+        first = np.ones(len(letters), bool)
+        met = letters[:-1].astype(np.int64) << 21 | letters[1:]
+        at = np.minimum(np.searchsorted(self.joints, met), len(self.joints) - 1)
+        first[1:] = self.joints[at] != met
+        first[begins] = True
+        return first
+
+    def _opens_better(self, symbols: np.ndarray, first: np.ndarray, at: np.ndarray, merge: np.ndarray, rank: np.ndarray) -> np.ndarray:
+        """Whether merging the pair at each place opens one as good as ``rank``, which is then due before the rest."""
+        made, right = self.merged[merge[at]], np.minimum(at + 2, len(symbols) - 1)
+        before = ~first[at] & (self._pairs(symbols[at - 1], made)[0] <= rank)
+        after = ~first[right] & (right == at + 2) & (self._pairs(made, symbols[right])[0] <= rank)
+        return before | after | (self._pairs(made, made)[0] <= rank)
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in order, and how many each word has."""
@@ -83,34 +102,42 @@ class PieceModel:
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         begins = np.cumsum(sizes) - sizes
         final = self.symbols[letters]
-        # The words still merging: symbols, their places in `final`, and word starts.
-        symbols, place = final.copy(), np.arange(len(final))
-        first = np.zeros(len(final), bool)
-        first[begins] = True
-        rank, merged = self._pairs(symbols, np.append(symbols[1:], 0))
+        # The parts still merging: symbols, their places in `final`, and where parts start.
+        symbols, place, first = final.copy(), np.arange(len(final)), self._part_starts(letters, begins)
+        rank, merge = self._pairs(symbols, np.append(symbols[1:], 0))
         rank[np.append(np.flatnonzero(first)[1:] - 1, len(rank) - 1)] = NO_PAIR
         while len(symbols):
             starts = np.flatnonzero(first)
-            best = np.minimum.reduceat((rank << 32) | np.arange(len(rank)), starts)
-            going = best < NO_PAIR << 32
-            at = best[going] & 0xFFFFFFFF
-            symbols[at] = merged[at]
-            final[place[at]] = merged[at]
+            lengths = np.diff(np.append(starts, len(symbols)))
+            best = np.minimum.reduceat(rank, starts)
+            going = best < NO_PAIR
+            at = np.flatnonzero(rank == np.repeat(np.where(going, best, -1), lengths))
+            if not len(at):
+                break
+            part = np.cumsum(first)[at] - 1
+            leftmost = np.append(True, part[1:] != part[:-1])
+            # Of pairs that overlap, every other one is merged, from the left.
+            run = np.append(True, np.diff(at) > 1) | leftmost
+            nth = np.arange(len(at)) - np.flatnonzero(run)[np.cumsum(run) - 1]
+            chosen = nth % 2 == 0
+            several = chosen & ~(leftmost & np.append(leftmost[1:], True))
+            if several.any():
+                waits = np.zeros(len(starts), bool)
+                waits[part[several][self._opens_better(symbols, first, at[several], merge, best[part[several]])]] = True
+                chosen &= leftmost | ~waits[part]
+            at = at[chosen]
+            symbols[at] = self.merged[merge[at]]
+            final[place[at]] = symbols[at]
             final[place[at + 1]] = -1
             # The pair of the absorbed symbol with its right neighbour moves to the merged one.
-            last = rank[at + 1] == NO_PAIR
-            keep = np.repeat(going, np.diff(np.append(starts, len(symbols))))
+            keep = np.repeat(going, lengths)
             keep[at + 1] = False
-            ends = np.zeros(len(symbols), bool)
-            ends[np.append(starts[1:], len(symbols)) - 1] = True
-            last = ends[at + 1]
-            moved = np.cumsum(keep) - 1
-            symbols, place, first, rank, merged = (x[keep] for x in (symbols, place, first, rank, merged))
-            now = moved[at]
-            rank[now[last]] = NO_PAIR
-            before = now[~first[now]] - 1
-            for left in (now[~last], before):
-                rank[left], merged[left] = self._pairs(symbols[left], symbols[left + 1])
+            now = (np.cumsum(keep) - 1)[at]
+            symbols, place, first, rank, merge = (x[keep] for x in (symbols, place, first, rank, merge))
+            last = np.append(first[1:], True)
+            rank[now[last[now]]] = NO_PAIR
+            changed = np.unique(np.concatenate([now[~last[now]], now[~first[now]] - 1]))
+            rank[changed], merge[changed] = self._pairs(symbols[changed], symbols[changed + 1])
         counts = np.where(final < 0, 0, 1)
         spelled = final >= self.size
         if spelled.any():
