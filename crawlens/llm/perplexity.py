@@ -3,9 +3,10 @@
 A byte n-gram model of words with modified Kneser-Ney smoothing is counted over
 the whole corpus by Spark, with every n-gram that occurs.  It stays partitioned:
 each block of texts asks once for each n-gram in its distinct words, and the
-questions go to the partition that holds what their answer needs.  Texts whose perplexity lies far above or far below what
-is usual in their language are rejected: symbol soup, shouting and broken
-encodings above, endless repetition below.
+questions go to the partition that holds what their answer needs.  Texts whose
+perplexity lies far above or far below what is usual in their language are
+rejected: symbol soup, shouting and broken encodings above, endless repetition
+below.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ class KneserNey:
         self.grams, self.shares, self.contexts, self.rest, self.known = {}, {}, {}, {}, {}
         for n in range(1, ORDER + 1):
             at = np.flatnonzero(order == n)
-            at = at[np.argsort(gram[at])]
+            at = at[np.unique(gram[at], return_index=True)[1]]  # sorted; a task may get an n-gram twice
             self.grams[n], self.shares[n] = gram[at], share[at]
             self.contexts[n], which = np.unique(gram[at] >> 8, return_inverse=True)
             self.rest[n] = 1 - np.bincount(which, share[at], len(self.contexts[n]))
@@ -101,11 +102,22 @@ def code_lengths(asked: DataFrame, model: DataFrame) -> DataFrame:
 
     All that an n-gram's probability needs has the same two bytes before the
     last, or is shorter than three bytes; of the latter there are 2^16 + 2^8 at
-    most, and every task gets them.
+    most, and every task gets them.  Where two bytes have more than a task's part of
+    the model, several tasks get a copy of it and share the questions.
     """
+    tasks = int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    longer = model.where("order > 2")
+    pair = F.shiftright("gram", 8).bitwiseAND(F.lit(0xFFFF))
+    part = longer.count() / tasks + 1
+    common = (longer.groupBy(pair.alias("pair")).agg(F.ceil(F.count(F.lit(1)) / part).cast("int").alias("copies"))
+              .where("copies > 1"))  # fewer rows than tasks
     short = asked.sparkSession.sparkContext.broadcast(model.where("order < 3").select("order", "gram", "share").toArrow())
-    rows = (model.where("order > 2").select("order", "gram", "share", F.lit(0).cast("bigint").alias("block"))
-            .union(asked.select(F.lit(0), "gram", F.lit(0.0), "block")))
+    copies = F.coalesce("copies", F.lit(1))
+    rows = (longer.select("order", "gram", "share", F.lit(0).cast("bigint").alias("block"))
+            .union(asked.select(F.lit(0), "gram", F.lit(0.0), "block"))
+            .withColumn("pair", pair).join(F.broadcast(common), "pair", "left")
+            .withColumn("copy", F.explode(F.when(F.col("order") == 0, F.array(F.pmod(F.hash("block", "gram"), copies)))
+                                          .otherwise(F.sequence(F.lit(0), copies - 1)))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, known = [short.value], None
@@ -120,8 +132,7 @@ def code_lengths(asked: DataFrame, model: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("block"), batch.column("gram"), pa.array(bits.astype(np.float32))], ["block", "gram", "bits"])
 
-    before_last = F.shiftright("gram", 8).bitwiseAND(F.lit(0xFFFF))
-    return (rows.repartition(before_last).sortWithinPartitions(F.col("order") == 0)
+    return (rows.repartition("pair", "copy").select("order", "gram", "share", "block").sortWithinPartitions(F.col("order") == 0)
             .mapInArrow(run, "block bigint, gram bigint, bits float"))
 
 
