@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
-# Turns of one conversation that are laid out together; repeated history does
-# not reach over these blocks, so that a conversation of any length spreads
-# over many tasks.
+# Turns of one conversation that are laid out together, so that a conversation of
+# any length spreads over many tasks.  The last turns of a block are also sent to
+# the next one, as history for its first windows.
 BLOCK_TURNS = 1024
 # Letters, digits and marks that a subword token usually covers.
 TOKEN = r"\p{L}{1,4}|\p{N}{1,3}|[^\s\p{L}\p{N}]"
@@ -69,7 +69,8 @@ def format_windows(turns: DataFrame, budget: int = 2048, history: int = 512) ->
 
     Turns are taken by number, equal or null numbers by role and text, repeated
     rows as often as they occur.  A null text or role is empty; rows with a null
-    conv_id form one conversation.  The system turn is a conversation's first
+    conv_id form one conversation.  Repeated history may reach into the block of
+    turn numbers before, not further.  The system turn is a conversation's first
     turn numbered 0 with role ``system``; later system turns are ordinary ones.
     """
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("raw_role"),
@@ -78,14 +79,20 @@ def format_windows(turns: DataFrame, budget: int = 2048, history: int = 512) ->
         "conv_id", "turn", F.coalesce(F.floor(F.col("turn") / BLOCK_TURNS), F.lit(0)).alias("block"),
         F.struct(_escape_role(F.col("raw_role")).alias("role"), escape(F.col("raw_text")).alias("text")).alias("piece"),
         (F.regexp_count("raw_text", F.lit(TOKEN)) + TURN_TOKENS).cast("bigint").alias("tokens"))
+    # No more turns than these fit into the history.
+    closing = (F.col("turn") >= 0) & (F.col("turn") % BLOCK_TURNS >= BLOCK_TURNS - history // TURN_TOKENS - 1)
+    rows = (rows.withColumn("carried", F.explode(F.when(closing, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
+            .withColumn("block", F.col("block") + F.col("carried")))
     ordered = Window.partitionBy("conv_id", "block").orderBy("turn", "piece", "nth")
     rows = rows.withColumn("nth", F.row_number().over(Window.partitionBy("conv_id", "block").orderBy("turn", "piece")))
+    # A block's own turns start at 0, those carried over lie before.
+    carried = F.sum(F.col("tokens") * F.col("carried")).over(Window.partitionBy("conv_id", "block"))
     is_system = F.coalesce((F.col("turn") == 0) & (F.col("piece.role") == "system") & (F.col("nth") == 1), F.lit(False))
     first = rows.where(is_system & (F.col("block") == 0)).select(
         F.col("conv_id").alias("of"), F.col("piece").alias("system"), F.col("tokens").alias("system_tokens"))
     # The system turn itself is laid out like any other, so that it too occurs once as new.
     laid = (rows.join(first, F.col("conv_id").eqNullSafe(F.col("of")), "left").drop("of")
-            .withColumn("end", F.sum("tokens").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("end", F.sum("tokens").over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - carried)
             .withColumn("start", F.col("end") - F.col("tokens"))
             .withColumn("room", F.greatest(F.lit(budget - history) - F.coalesce("system_tokens", F.lit(0)), F.lit(1)))
             .withColumn("cell", F.floor((F.col("end") - 1) / F.col("room")))
@@ -93,7 +100,8 @@ def format_windows(turns: DataFrame, budget: int = 2048, history: int = 512) ->
             .withColumn("size", F.sum("tokens").over(Window.partitionBy("conv_id", "block", "cell")))
             .withColumn("window", 2 * F.col("cell") + F.when(F.col("over") & (F.col("size") > F.col("room")), 0).otherwise(1))
             .withColumn("before", F.collect_list(F.struct("start", "piece", is_system.alias("is_system"))).over(
-                Window.partitionBy("conv_id", "block").orderBy("start").rangeBetween(-history, -1))))
+                Window.partitionBy("conv_id", "block").orderBy("start").rangeBetween(-history, -1)))
+            .where("carried = 0"))
     windows = laid.groupBy("conv_id", "block", "window").agg(
         F.array_sort(F.collect_list(F.struct("start", "piece", is_system.alias("is_system")))).alias("new"),
         F.min(F.struct("start", "before")).getField("before").alias("before"), F.first("system").alias("system"))

@@ -38,13 +38,15 @@ def test_every_turn_is_learned_once_and_windows_fit(spark, turns):
         learned.setdefault(row.conv_id, []).extend(row.learned)
     assert said == expected
     assert {c: [t for r, t in turns if r == "assistant"] for c, turns in expected.items()} == learned
+    opening = min((r.block, r.window) for r in windows.where("conv_id = 23").collect())
     for row in windows.collect():
         parts = row.formatted.split(chat.OPEN)[1:]
         if expected[row.conv_id][0][0] == "system":
             assert parts[0].startswith("system\n")
         if row.conv_id == 23:
             assert len(parts) * (chat.TURN_TOKENS + 1) <= budget
-            assert row.n_repeated <= history // (chat.TURN_TOKENS + 1)
+            # All windows but the first repeat as many turns as fit, also where a new block of turns begins.
+            assert row.n_repeated == (0 if (row.block, row.window) == opening else history // (chat.TURN_TOKENS + 1))
 
 
 def test_no_turns(spark):
