@@ -95,14 +95,15 @@ def _sketches(texts: pa.Array) -> pa.Array:
 
 
 def with_fingerprints(docs: DataFrame, texts: dict[str, str]) -> DataFrame:
-    """``docs`` with a fingerprint for each entry of ``texts`` (new column: text column).
+    """``docs`` with a fingerprint for each entry of ``texts`` (new column: text column), and its tree in ``<new column>_tree``.
 
     A fingerprint is the root, a colon and the sketch in hexadecimal digits.  Null
     counts as the empty text, whose sketch is empty.
     """
     ensure_python_package(docs.sparkSession)
     sketch = F.arrow_udf(_sketches, "string")
-    return docs.withColumns({name: F.concat_ws(":", tree(docs[text])["root"], sketch(docs[text])) for name, text in texts.items()})
+    grown = docs.withColumns({f"{name}_tree": tree(docs[text]) for name, text in texts.items()})
+    return grown.withColumns({name: F.concat_ws(":", F.col(f"{name}_tree.root"), sketch(F.col(text))) for name, text in texts.items()})
 
 
 def likeness(one: Column, other: Column) -> Column:
