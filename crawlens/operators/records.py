@@ -348,11 +348,26 @@ def intake_report(listing: DataFrame, records: DataFrame, root: str, prefix: str
     return crawl_folders(listing, root).join(per_crawl, "crawl", "left").na.fill(0)
 
 
-def untagged_pages(records: DataFrame, tokens: DataFrame) -> DataFrame:
-    """HTML captures for which ``tokens`` has no row with their URL and time."""
+def _html_captures(records: DataFrame) -> DataFrame:
+    """Distinct HTML captures with their URL and time."""
     heads = _heads(of_type(records).where(F.col("target_uri").isNotNull()), RECORD + ["target_uri", "warc_date"])
     is_html = H.first_header(F.col("http_headers"), "Content-Type").startswith("text/html")
-    pages = distinct_records(heads.where(F.col("status").isNotNull() & is_html)
-                             .select(*RECORD, "target_uri", "warc_date"))
-    tagged = tokens.select(F.col("page_url").alias("target_uri"), F.col("fetched_at").alias("warc_date")).distinct()
-    return pages.join(tagged, ["target_uri", "warc_date"], "left_anti").select(*RECORD, "target_uri", "warc_date")
+    return distinct_records(heads.where(F.col("status").isNotNull() & is_html)
+                            .select(*RECORD, "target_uri", "warc_date"))
+
+
+def _tagged_captures(tokens: DataFrame) -> DataFrame:
+    return tokens.select(F.col("page_url").alias("target_uri"), F.col("fetched_at").alias("warc_date")).distinct()
+
+
+def untagged_pages(records: DataFrame, tokens: DataFrame) -> DataFrame:
+    """HTML captures for which ``tokens`` has no row with their URL and time."""
+    return (_html_captures(records).join(_tagged_captures(tokens), ["target_uri", "warc_date"], "left_anti")
+            .select(*RECORD, "target_uri", "warc_date"))
+
+
+def tagged_pages(records: DataFrame, tokens: DataFrame) -> DataFrame:
+    """HTML captures for which ``tokens`` has rows; of several with one URL and time, the first by file and offset."""
+    found = _html_captures(records).join(_tagged_captures(tokens), ["target_uri", "warc_date"], "left_semi")
+    return (found.groupBy("target_uri", "warc_date").agg(F.min(F.struct(*RECORD)).alias("first"))
+            .select("first.*", "target_uri", "warc_date"))

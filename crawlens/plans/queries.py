@@ -18,6 +18,8 @@ from crawlens.operators import records as W
 from crawlens.operators import reports as P
 from crawlens.operators import tagger as L
 from crawlens.operators import tagging as T
+from crawlens.operators.accuracy import bag_accuracy, distinct_labels
+from crawlens.operators.backtest import backtest, popular_entities
 from crawlens.operators.neighbours import NEAREST, nearest_entities, recommend_entities
 from crawlens.operators.numbering import number_rows
 from crawlens.operators.reach import daily_sites, rolling_reach
@@ -342,6 +344,19 @@ def similar_to_entities_query(spark, data_dir, k: int = 5):
     return nearest_entities(R.entity_vectors(model, entities), read_table(spark, data_dir, "entity_watchlist"), k)
 
 
+def recommendation_backtest_query(spark, data_dir, k: int = 10):
+    """How many entities recommended from the older crawl each listed site mentions in the newer one."""
+    counts = durable(M.site_entity_counts(_mentions(spark, data_dir, ["crawl"]), by=["crawl"])
+                     .where(F.col("site").isNotNull()))
+    later = counts.where(F.col("crawl") == NEW_CRAWL).drop("crawl")
+    earlier, sites, entities, model = _fitted(spark, counts.where(F.col("crawl") == OLD_CRAWL).drop("crawl"))
+    if model is None:
+        return spark.createDataFrame([], "site string, candidates bigint, new_mentions bigint, hits int, popular_hits int")
+    listed = durable(sites.join(read_table(spark, data_dir, "site_watchlist").select("site").distinct(), "site"))
+    recommended = recommend_entities(R.site_vectors(model, listed), R.entity_vectors(model, entities), earlier, k)
+    return backtest(listed, earlier, later, recommended, popular_entities(listed, earlier, k))
+
+
 # -- WARC records and HTTP -----------------------------------------------------
 
 CRAWL_ROOT = "/data/crawls"
@@ -574,3 +589,22 @@ def apply_learned_tagger_query(spark, data_dir):
     tokens = _tokens(spark, data_dir).select(*T.TOKEN_KEY).distinct()
     sents = L.sentence_rows(tokens, read_table(spark, data_dir, "word_clusters"))
     return L.predict(model, L.token_features(sents)).select(*T.TOKEN_KEY, "predicted_tag")
+
+
+def whole_job_accuracy_query(spark, data_dir):
+    """Entities found on captured pages of the newer crawl by a tagger of the older one, against their labels."""
+    tokens, clusters = _tokens(spark, data_dir), read_table(spark, data_dir, "word_clusters")
+    newer = tokens.where(F.col("crawl") == NEW_CRAWL)
+    records = read_table(spark, data_dir, "warc_records")
+    captures = durable(W.tagged_pages(records, newer))
+    page_id = F.concat_ws("#", "file_path", F.col("record_offset").cast("string")).alias("page_id")
+    pages = captures.select(page_id, F.col("target_uri").alias("page_url"), F.col("warc_date").alias("fetched_at"))
+    labels = distinct_labels(newer, [*T.PAGE, "sent", "pos"]).join(pages, T.PAGE)
+    learned = tokens.where((F.col("crawl") == OLD_CRAWL) & F.col("tag").isin(*L.LABELS)).select(*T.TOKEN_KEY, "tag").distinct()
+    train = durable(L.token_features(L.sentence_rows(learned, clusters, with_tag=True).where(~F.col("clash")), with_tag=True))
+    if train.isEmpty():
+        return bag_accuracy(labels, labels.where("false"))
+    texts = articles(pages_from_records(records.join(captures.select(*W.RECORD), W.RECORD, "left_semi")))
+    sents = L.sentence_rows(T.tokenize(texts, "page_id"), clusters, ["page_id"])
+    found = L.predict(L.fit(train), L.token_features(sents, ["page_id"]), ["page_id"])
+    return bag_accuracy(labels, found.withColumnRenamed("predicted_tag", "tag"))
