@@ -7,10 +7,15 @@ bucket sees what all shelves say about its hashes and replies with one array
 for each shelf, in the order asked.  As a shelf always asks the same, the reply
 needs no hashes.  An item found in every document thus costs one entry for each
 shelf, never one for each document.
+
+Every shelf writes one row for every bucket.  Shelves therefore grow with the
+square root of the corpus, which keeps these rows in proportion to its size: one
+for each ``ROW_BYTES`` of text or fewer (shelves of 160 MB for 100 TB).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -19,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SHELF_BYTES = 8 << 20
+SHELF_BYTES = 8 << 20  # at least
+ROW_BYTES = 256
 
 
 class Shelved(NamedTuple):
@@ -29,10 +35,27 @@ class Shelved(NamedTuple):
     bits: int
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers with their lowest bytes first, then all second bytes and so on: small ones compress to little more than a byte."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _unpacked(parts: list[bytes], kind: str) -> np.ndarray:
+    """The numbers of all ``parts`` in order."""
+    width = np.dtype(kind).itemsize
+    out = np.empty((sum(map(len, parts)) // width, width), np.uint8)
+    at = 0
+    for part in parts:
+        n = len(part) // width
+        out[at:at + n] = np.frombuffer(part, np.uint8).reshape(width, n).T
+        at += n
+    return out.view(kind).ravel()
+
+
 def put_on_shelves(docs: DataFrame, text: str = "text") -> Shelved:
     """Deal rows by a hash of all their columns; the number of shelves follows the size of the texts."""
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    shelves = int(size // SHELF_BYTES) + 1
+    shelves = int(size // max(SHELF_BYTES, math.isqrt(ROW_BYTES * size))) + 1
     return Shelved(docs.withColumn("shelf", F.pmod(F.xxhash64(*docs.columns), F.lit(shelves)).cast("int")),
                    (shelves - 1).bit_length())
 
@@ -55,7 +78,7 @@ def ask(shelved: Shelved, question: Callable[[pa.Table], tuple[np.ndarray, np.nd
         pairs = list(zip(cuts, cuts[1:]))
         return pa.table({"shelf": [rows["shelf"][0].as_py()] * len(pairs), "bucket": range(len(pairs)),
                          "hashes": [short[a:b].tobytes() for a, b in pairs],
-                         "values": [values[a:b].tobytes() for a, b in pairs]}, schema=schema)
+                         "values": [_packed(values[a:b]) for a, b in pairs]}, schema=schema)
 
     schema = pa.schema([("shelf", pa.int32()), ("bucket", pa.int32()), ("hashes", pa.binary()), ("values", pa.binary())])
     spark_schema = "shelf int, bucket int, hashes binary, values binary"
@@ -74,7 +97,7 @@ def settle(questions: DataFrame, kind: str, answer: Callable, width: int = 8, to
     """
     def run(rows: pa.Table) -> pa.Table:
         hashes = np.frombuffer(b"".join(rows["hashes"].to_pylist()), f"u{width}")
-        values = np.frombuffer(b"".join(rows["values"].to_pylist()), kind)
+        values = _unpacked(rows["values"].to_pylist(), kind)
         order = np.argsort(hashes, kind="stable")
         hashes = hashes[order]
         starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(hashes) else np.zeros(0, int)
@@ -84,7 +107,7 @@ def settle(questions: DataFrame, kind: str, answer: Callable, width: int = 8, to
         ends = np.cumsum([len(x) // width for x in rows["hashes"].to_pylist()])
         return pa.table({
             "shelf": rows["shelf"], "topic": pa.array([topic] * rows.num_rows, pa.int32()), "bucket": rows["bucket"],
-            "answers": pa.array([back[a:b].tobytes() for a, b in zip([0, *ends], ends)], pa.binary()),
+            "answers": pa.array([_packed(back[a:b]) for a, b in zip([0, *ends], ends)], pa.binary()),
             "one": pa.array([int(one)] * rows.num_rows, pa.int64()), "two": pa.array([int(two)] * rows.num_rows, pa.int64())})
 
     return questions.groupBy("bucket").applyInArrow(
@@ -99,4 +122,4 @@ def spread(starts: np.ndarray, size: int, values: np.ndarray) -> np.ndarray:
 def answers(replies: pa.Table, topic: int, kind: str) -> np.ndarray:
     """A shelf's answers to its questions of one round, in the order it asked."""
     rows = sorted((b, a) for b, a, t in zip(*(replies[c].to_pylist() for c in ("bucket", "answers", "topic"))) if t == topic)
-    return np.frombuffer(b"".join(a for _, a in rows), kind)
+    return _unpacked([a for _, a in rows], kind)
