@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from crawlens.functions.urls import url_host
 from crawlens.operators.mentions import ENTITY, is_mention
+from crawlens.operators.tagging import by_sentence
 from crawlens.session import durable, ensure_python_package
 
 SENTENCE = ["page_url", "fetched_at", "sent"]
@@ -18,7 +19,7 @@ DAY_US = 86400 * 10**6
 
 def tokens_once(tokens: DataFrame) -> DataFrame:
     """One row per token position: the smallest tag (null last), then the smallest word."""
-    return (tokens.groupBy(*SENTENCE, "pos")
+    return (by_sentence(tokens.select(*SENTENCE, "pos", "tag", "word")).groupBy(*SENTENCE, "pos")
             .agg(F.min(F.struct(F.col("tag").isNull(), "tag", "word")).alias("t"))
             .select(*SENTENCE, "pos", "t.tag", "t.word"))
 

@@ -4,8 +4,10 @@ import datetime as dt
 
 import pytest
 from compare import assert_same
+from pyspark.sql import functions as F
 
 from crawlens.operators.records import untagged_pages
+from crawlens.operators.reports import full_name_counts
 from crawlens.plans import queries as Q
 from crawlens.plans import reference_sql as S
 
@@ -35,3 +37,12 @@ def test_pages_without_tokens_are_listed_once(spark):
                                           "warc_date timestamp, content binary")
     tokens = spark.createDataFrame([("http://a.example/", now)] * 2, "page_url string, fetched_at timestamp")
     assert sorted(r.record_offset for r in untagged_pages(records, tokens).collect()) == [1, 2]
+
+
+def test_tokens_are_dealt_out_before_they_are_sorted(spark):
+    tokens = spark.createDataFrame([("http://a.test/", "c", 1, 0, i, w, t) for i, w, t in [(0, "Ada", "PERSON"), (1, "Byron", "PERSON"), (1, "Byron", None)]],
+                                   "page_url string, crawl string, at long, sent int, pos int, word string, tag string")
+    names = full_name_counts(tokens.withColumn("fetched_at", F.timestamp_seconds("at")))
+    assert [r.name for r in names.collect()] == ["Ada Byron"]
+    scan_side = names._jdf.queryExecution().sparkPlan().toString().rsplit("REPARTITION_BY_COL", 1)
+    assert len(scan_side) == 2 and "Aggregate" not in scan_side[1] and "Sort" not in scan_side[1]
