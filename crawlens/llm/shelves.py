@@ -64,20 +64,22 @@ def ask(shelved: Shelved, question: Callable[[pa.Table], tuple[np.ndarray, np.nd
         width: int = 8) -> DataFrame:
     """Each shelf's questions: ``question(shelf's rows, earlier replies)`` gives hashes in order, and a value for each.
 
-    ``width`` bytes of a hash are sent beside the bits that name its bucket.
+    ``width`` bytes of a hash are sent beside the bits that name its bucket.  A
+    question may return numbers as a third array, which are then sent instead: items
+    that a bucket must see together share a hash.
     """
     bits = shelved.bits
 
     def packed(key, rows: pa.Table, earlier: pa.Table | None = None) -> pa.Table:
         if not rows.num_rows:
             return pa.table({"shelf": [], "bucket": [], "hashes": [], "values": []}, schema=schema)
-        hashes, values = question(rows, earlier)
+        hashes, values, *items = question(rows, earlier)
         ends = np.searchsorted(hashes >> np.uint64(64 - bits), np.arange(1, 1 << bits).astype(np.uint64)) if bits else []
         cuts = [0, *ends, len(hashes)]
-        short = ((hashes << np.uint64(bits)) >> np.uint64(64 - 8 * width)).astype(f"u{width}")
+        short = (items[0] if items else (hashes << np.uint64(bits)) >> np.uint64(64 - 8 * width)).astype(f"u{width}")
         pairs = list(zip(cuts, cuts[1:]))
         return pa.table({"shelf": [rows["shelf"][0].as_py()] * len(pairs), "bucket": range(len(pairs)),
-                         "hashes": [short[a:b].tobytes() for a, b in pairs],
+                         "hashes": [_packed(short[a:b]) for a, b in pairs],
                          "values": [_packed(values[a:b]) for a, b in pairs]}, schema=schema)
 
     schema = pa.schema([("shelf", pa.int32()), ("bucket", pa.int32()), ("hashes", pa.binary()), ("values", pa.binary())])
@@ -88,20 +90,21 @@ def ask(shelved: Shelved, question: Callable[[pa.Table], tuple[np.ndarray, np.nd
         lambda rows, earlier: packed(None, rows, earlier), spark_schema)
 
 
-def settle(questions: DataFrame, kind: str, answer: Callable, width: int = 8, topic: int = 0) -> DataFrame:
+def settle(questions: DataFrame, kind: str, answer: Callable, width: int = 8, topic: int = 0, named: bool = False) -> DataFrame:
     """Replies to ``questions``: ``answer(values, starts)`` for entries sorted by hash gives an answer for each entry.
 
     ``starts`` marks where a new hash begins; ``kind`` is the values' numpy type.
     ``answer`` also returns two numbers about the bucket, which each shelf gets.
+    With ``named``, it is also given the distinct hashes, or what was sent instead.
     ``topic`` tells the replies to several rounds of questions apart.
     """
     def run(rows: pa.Table) -> pa.Table:
-        hashes = np.frombuffer(b"".join(rows["hashes"].to_pylist()), f"u{width}")
+        hashes = _unpacked(rows["hashes"].to_pylist(), f"u{width}")
         values = _unpacked(rows["values"].to_pylist(), kind)
         order = np.argsort(hashes, kind="stable")
         hashes = hashes[order]
         starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(hashes) else np.zeros(0, int)
-        replies, one, two = answer(values[order], starts)
+        replies, one, two = answer(values[order], starts, *([hashes[starts]] if named else []))
         back = np.empty_like(replies)
         back[order] = replies
         ends = np.cumsum([len(x) // width for x in rows["hashes"].to_pylist()])

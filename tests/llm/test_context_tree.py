@@ -3,6 +3,8 @@
 import math
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from crawlens.llm import context_tree
 from crawlens.llm.context_tree import DEPTH, END
 
@@ -66,3 +68,17 @@ def test_scores_equal_plain_context_tree_weighting(spark):
     words = [b"the", b"cat", b"mats", b"aaaaa", "ét".encode(), b"zebra", b"9", b"themecat"]
     for word, score in zip(words, tree.score_words(words)):
         assert math.isclose(score, plain.score(word), rel_tol=1e-5), word
+
+
+def test_rare_contexts_count_in_full(spark, monkeypatch):
+    """Scores are the same whether every context is in the tree, a few are, or none but the empty one."""
+    rows = [(i, text, False) for i, text in enumerate(TEXTS)]
+    rows += [(10, "the cats mat themes", True), (11, "zebra aaaaa themecat ét", True), (12, "xy" * 200, True)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, held_out boolean").repartition(3)
+
+    def scores(rarest):
+        monkeypatch.setattr(context_tree, "RAREST", rarest)
+        return {r.doc_id: r.score for r in context_tree.score(docs, F.col("held_out")).collect()}
+    whole = scores(0.0)
+    for rarest in (0.04, 2.0):
+        assert all(math.isclose(score, whole[i], rel_tol=1e-5) for i, score in scores(rarest).items())
